@@ -47,34 +47,44 @@ def _role_oids(snap: Snapshot, names: DataFrame, name_col: str, oid_col: str) ->
     )
 
 
-def managed_user_grants(snap: Snapshot, authorized: DataFrame | None = None) -> DataFrame:
-    """Grants of an entitled service's user role to a member: (assumable_username, service_user_role)."""
-    roles = entitled_service_roles(snap, authorized)
-    user_roles = snap.small(_role_oids(snap, roles, "service_user_role", "roleid"))
+def grants_of_user_roles(snap: Snapshot, user_roles: DataFrame) -> DataFrame:
+    """Grants of the given (small set of) user roles to members:
+    (assumable_username, service_user_role)."""
+    oids = snap.small(_role_oids(snap, user_roles, "service_user_role", "roleid"))
     members = snap.db_roles.select(F.col("oid").alias("member"), F.col("rolname").alias("assumable_username"))
     return (
         snap.role_members.select("roleid", "member")
-        .join(user_roles, "roleid")
+        .join(oids, "roleid")
         .join(members, "member")
         .select("assumable_username", "service_user_role")
         .distinct()
     )
 
 
-def managed_assumable_grants(snap: Snapshot, authorized: DataFrame | None = None) -> DataFrame:
-    """Grants of a user to an entitled service's assumable role: (assumable_username, service_assumable_role)."""
-    roles = entitled_service_roles(snap, authorized)
-    assumable = snap.small(_role_oids(snap, roles, "service_assumable_role", "member"))
+def grants_to_assumable_roles(snap: Snapshot, assumable_roles: DataFrame) -> DataFrame:
+    """Grants of users to the given (small set of) assumable roles:
+    (assumable_username, service_assumable_role)."""
+    oids = snap.small(_role_oids(snap, assumable_roles, "service_assumable_role", "member"))
     users = snap.db_roles.select(F.col("oid").alias("roleid"), F.col("rolname").alias("assumable_username"))
     return (
         snap.role_members.select("roleid", "member")
-        .join(assumable, "member")
+        .join(oids, "member")
         .join(users, "roleid")
         .select("assumable_username", "service_assumable_role")
         .distinct()
     )
 
 
+def managed_user_grants(snap: Snapshot, authorized: DataFrame | None = None) -> DataFrame:
+    """Grants of an entitled service's user role to a member: (assumable_username, service_user_role)."""
+    return grants_of_user_roles(snap, entitled_service_roles(snap, authorized))
+
+
+def managed_assumable_grants(snap: Snapshot, authorized: DataFrame | None = None) -> DataFrame:
+    """Grants of a user to an entitled service's assumable role: (assumable_username, service_assumable_role)."""
+    return grants_to_assumable_roles(snap, entitled_service_roles(snap, authorized))
+
+
 def service_role_presence(snap: Snapshot) -> DataFrame:
     """Per service: its role names and whether each exists in the catalog (small)."""
     services = service_role_names(snap)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantflow.operators import catalog, desired, drift, sync
+from grantflow.operators import catalog, desired, drift, provision, reports, requests, rules, sync
 from grantflow.sources.tables import load_snapshot
 
 
@@ -115,3 +115,169 @@ def render_statements(spark: SparkSession, base: str) -> DataFrame:
 def sync_audit_log(spark: SparkSession, base: str) -> DataFrame:
     return sync.sync_audit_log(_snap(spark, base))
 
+
+
+# Provisioning and configuration
+
+
+def config_defaults(spark: SparkSession, base: str) -> DataFrame:
+    return provision.config_defaults(_snap(spark, base))
+
+
+def provision_checks(spark: SparkSession, base: str) -> DataFrame:
+    return provision.provision_checks(_snap(spark, base))
+
+
+def provision_changes(spark: SparkSession, base: str) -> DataFrame:
+    return provision.provision_changes(_snap(spark, base))
+
+
+def validate_config(spark: SparkSession, base: str) -> DataFrame:
+    return provision.validate_config(_snap(spark, base))
+
+
+# Rule ingestion
+
+# Example registrations: department collections, and device collections 1 to 20, on
+# the busiest service's current version collections.
+EXAMPLE_SERVICE_ID = 1
+EXAMPLE_LOGIN_RULE_JSON = '{"method":"negotiate","prefix":"p_","max_token_lifetime":43200}'
+EXAMPLE_DEVICE_RULE_JSON = '{"role":"api_device_role","max_token_lifetime":900}'
+
+
+def register_login_rules(spark: SparkSession, base: str) -> DataFrame:
+    return rules.register_login_rules(
+        _snap(spark, base), "department", EXAMPLE_SERVICE_ID, EXAMPLE_LOGIN_RULE_JSON
+    )
+
+
+def register_device_rules(spark: SparkSession, base: str) -> DataFrame:
+    return rules.register_device_rules(
+        _snap(spark, base), list(range(1, 21)), EXAMPLE_SERVICE_ID, EXAMPLE_DEVICE_RULE_JSON
+    )
+
+
+def rule_properties(spark: SparkSession, base: str) -> DataFrame:
+    return rules.rule_properties(_snap(spark, base))
+
+
+def expand_collections(spark: SparkSession, base: str) -> DataFrame:
+    return rules.expand_collections(_snap(spark, base))
+
+
+def collection_cycles(spark: SparkSession, base: str) -> DataFrame:
+    return rules.collection_cycles(_snap(spark, base))
+
+
+def uncovered_accounts(spark: SparkSession, base: str) -> DataFrame:
+    return rules.uncovered_accounts(_snap(spark, base))
+
+
+# Reports
+
+
+def role_name_collisions(spark: SparkSession, base: str) -> DataFrame:
+    return reports.role_name_collisions(_snap(spark, base))
+
+
+def invalid_usernames(spark: SparkSession, base: str) -> DataFrame:
+    return reports.invalid_usernames(_snap(spark, base))
+
+
+def pattern_dialect_check(spark: SparkSession, base: str) -> DataFrame:
+    return reports.pattern_dialect_check(_snap(spark, base))
+
+
+def dangling_rules(spark: SparkSession, base: str) -> DataFrame:
+    return reports.dangling_rules(_snap(spark, base))
+
+
+def stale_service_grants(spark: SparkSession, base: str) -> DataFrame:
+    return reports.stale_service_grants(_snap(spark, base))
+
+
+def revoke_blockers(spark: SparkSession, base: str) -> DataFrame:
+    return reports.revoke_blockers(_snap(spark, base))
+
+
+def half_provisioned_services(spark: SparkSession, base: str) -> DataFrame:
+    return reports.half_provisioned_services(_snap(spark, base))
+
+
+def login_translation_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    return reports.login_translation_conflicts(_snap(spark, base))
+
+
+def entitlement_source_overlap(spark: SparkSession, base: str) -> DataFrame:
+    return reports.entitlement_source_overlap(_snap(spark, base))
+
+
+def orphan_memberships(spark: SparkSession, base: str) -> DataFrame:
+    return reports.orphan_memberships(_snap(spark, base))
+
+
+def account_endpoint_access(spark: SparkSession, base: str) -> DataFrame:
+    return reports.account_endpoint_access(_snap(spark, base))
+
+
+def access_certification(spark: SparkSession, base: str) -> DataFrame:
+    return reports.access_certification(_snap(spark, base))
+
+
+def drift_summary_by_service(spark: SparkSession, base: str) -> DataFrame:
+    return reports.drift_summary_by_service(_snap(spark, base))
+
+
+def skipped_by_reason(spark: SparkSession, base: str) -> DataFrame:
+    return reports.skipped_by_reason(_snap(spark, base))
+
+
+def role_membership_closure(spark: SparkSession, base: str) -> DataFrame:
+    return reports.role_membership_closure(_snap(spark, base))
+
+
+# Request log and change feed
+
+
+def audit_requests(spark: SparkSession, base: str) -> DataFrame:
+    return requests.audit_requests(_snap(spark, base))
+
+
+def dormant_entitlements(spark: SparkSession, base: str) -> DataFrame:
+    return requests.dormant_entitlements(_snap(spark, base))
+
+
+def unknown_callers(spark: SparkSession, base: str) -> DataFrame:
+    return requests.unknown_callers(_snap(spark, base))
+
+
+def approx_distinct_callers(spark: SparkSession, base: str) -> DataFrame:
+    return requests.approx_distinct_callers(_snap(spark, base))
+
+
+def approx_top_callers(spark: SparkSession, base: str) -> DataFrame:
+    return requests.approx_top_callers(_snap(spark, base))
+
+
+def top_callers_per_audience(spark: SparkSession, base: str) -> DataFrame:
+    return requests.top_callers_per_audience(_snap(spark, base))
+
+
+def caller_first_last_seen(spark: SparkSession, base: str) -> DataFrame:
+    return requests.caller_first_last_seen(_snap(spark, base))
+
+
+def revoke_impact(spark: SparkSession, base: str) -> DataFrame:
+    return requests.revoke_impact(_snap(spark, base))
+
+
+def feed_duplicate_report(spark: SparkSession, base: str) -> DataFrame:
+    return requests.feed_duplicate_report(_snap(spark, base))
+
+
+def late_change_report(spark: SparkSession, base: str) -> DataFrame:
+    return requests.late_change_report(_snap(spark, base))
+
+
+def entitlement_churn_by_service(spark: SparkSession, base: str) -> DataFrame:
+    return requests.entitlement_churn_by_service(_snap(spark, base))

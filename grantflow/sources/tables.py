@@ -9,7 +9,6 @@ that needs two tables lists and scans only those two.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,6 +126,7 @@ class Snapshot:
         self.settings = settings
         self._loader = loader
         self._frames: dict[str, DataFrame] = {}
+        self._counts: dict[str, int] = {}
 
     @classmethod
     def from_frames(
@@ -163,20 +163,22 @@ class Snapshot:
             return self.table(name)
         raise AttributeError(name)
 
-    @cached_property
-    def service_rows(self) -> int:
-        """Row count of the service dimension, which bounds every per-service relation."""
-        return self.table("services").count()
+    def rows(self, name: str) -> int:
+        """Row count of a table, counted once per snapshot."""
+        if name not in self._counts:
+            self._counts[name] = self.table(name).count()
+        return self._counts[name]
 
-    def small(self, df: DataFrame) -> DataFrame:
-        """Broadcast a relation whose size is bounded by the service dimension.
+    def small(self, df: DataFrame, bounded_by: str = "services") -> DataFrame:
+        """Broadcast a relation whose size is bounded by a dimension table.
 
         Relations such as the role names of entitled services, or the oids of those
-        roles, have at most a few rows per service. They are broadcast while the
-        service table is within ``settings.broadcast_service_rows``; beyond that the
-        join is left to the planner (shuffle join, or a runtime broadcast by AQE).
+        roles, have at most a few rows per row of the service dimension (or of the
+        service endpoint dimension). They are broadcast while that dimension is within
+        ``settings.broadcast_service_rows``; beyond that the join is left to the
+        planner (shuffle join, or a runtime broadcast by AQE).
         """
-        if self.service_rows <= self.settings.broadcast_service_rows:
+        if self.rows(bounded_by) <= self.settings.broadcast_service_rows:
             return F.broadcast(df)
         return df
 
