@@ -74,8 +74,23 @@ class SyncInputs:
     unused: DataFrame
 
 
-def sync_inputs(snap: Snapshot) -> SyncInputs:
+def sync_inputs(snap: Snapshot, checkpoint: bool = False) -> SyncInputs:
+    """Build the drift relations on one authorized_users plan.
+
+    With ``checkpoint``, authorized_users and missing_users are checkpointed to the
+    session's checkpoint folder first, so a job that writes several outputs computes
+    each of them once and its lineage is cut.
+    """
     au = authorized_users(snap)
+    if checkpoint:
+        au = au.checkpoint()
+        missing = missing_users(snap, au).checkpoint()
+        return SyncInputs(
+            authorized=au,
+            missing=missing,
+            unauthorized=unauthorized_users(snap, au),
+            unused=unused_mapped_users(snap, au),
+        )
     return SyncInputs(
         authorized=au,
         missing=missing_users(snap, au),
@@ -251,8 +266,9 @@ def sync_convergence_check(snap: Snapshot, applied: AppliedCatalog | None = None
     return sync_change_set(after)
 
 
-def render_statements(changes: DataFrame) -> DataFrame:
-    """Each change as DDL text with quoted identifiers: (step, statement)."""
+def render_statements(changes: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Each change as DDL text with quoted identifiers: (step, statement), after any
+    ``keys`` columns carried over from the changes."""
     t = quote_ident(F.col("target"))
     g = quote_ident(F.col("grantee"))
     statement = (
@@ -269,13 +285,13 @@ def render_statements(changes: DataFrame) -> DataFrame:
         .when(F.col("action") == "REVOKE", F.concat(F.lit("REVOKE "), t, F.lit(" FROM "), g))
         .when(F.col("action") == "DROP_ROLE", F.concat(F.lit("DROP ROLE "), t))
     )
-    return changes.select("step", statement.alias("statement"))
+    return changes.select(*(keys or []), "step", statement.alias("statement"))
 
 
-def sync_audit_log(snap: Snapshot, inputs: SyncInputs | None = None) -> DataFrame:
-    """One message per skipped row (step 0, the row as compact JSON) and per change."""
-    i = inputs if inputs is not None else sync_inputs(snap)
-    skipped = sync_skipped(snap, i.missing).select(
+def audit_messages(skipped: DataFrame, changes: DataFrame) -> DataFrame:
+    """Log lines of a sync run: one per skipped row (step 0, the missing row as compact
+    JSON with nulls kept) and one per change (names unquoted)."""
+    skip_lines = skipped.select(
         F.lit(0).cast("int").alias("step"),
         F.concat(
             F.lit("Skipping "),
@@ -289,5 +305,11 @@ def sync_audit_log(snap: Snapshot, inputs: SyncInputs | None = None) -> DataFram
         .when(F.col("step").isin(4, 5), F.concat(F.lit("Revoking "), t, F.lit(" from "), g))
         .when(F.col("step") == 6, F.concat(F.lit("Dropping user "), t))
     )
-    changes = sync_change_set(snap, i).select("step", message.alias("message"))
-    return skipped.unionByName(changes).distinct()
+    change_lines = changes.select("step", message.alias("message"))
+    return skip_lines.unionByName(change_lines).distinct()
+
+
+def sync_audit_log(snap: Snapshot, inputs: SyncInputs | None = None) -> DataFrame:
+    """One message per skipped row and per change of a sync run."""
+    i = inputs if inputs is not None else sync_inputs(snap)
+    return audit_messages(sync_skipped(snap, i.missing), sync_change_set(snap, i))

@@ -8,13 +8,21 @@ belong together are published as one version of a store (see
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantflow.operators import sync
-from grantflow.session import new_run_dir
+from grantflow.operators import provision, requests, rules, sync
+from grantflow.session import new_run_dir, output_root
 from grantflow.sources.store import publish, read_published
-from grantflow.sources.tables import Snapshot, load_snapshot
+from grantflow.sources.tables import (
+    SNAPSHOT_TABLES,
+    Snapshot,
+    load_snapshot,
+    read_table_checked,
+    table_path,
+)
 
 
 def publish_applied_catalog(snap: Snapshot, out: str) -> sync.AppliedCatalog:
@@ -42,3 +50,140 @@ def sync_convergence_check(spark: SparkSession, base: str) -> DataFrame:
     snap = load_snapshot(spark, base)
     applied = publish_applied_catalog(snap, new_run_dir(spark, "catalog"))
     return sync.sync_convergence_check(snap, applied)
+
+
+def _snapshot_key(base: str) -> str:
+    """A stable folder name for outputs derived from one snapshot folder."""
+    return hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16]
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def write_reconciliation(snap: Snapshot, out: str) -> DataFrame:
+    """Compute one snapshot's change set and write it with its side outputs.
+
+    Writes ``changes``, ``skipped`` (with reasons), ``audit_log`` and ``statements``
+    under ``out`` by overwrite, so a rerun on the same snapshot replaces its own
+    outputs. Returns the number of changes per step 1 to 6 (0 when none).
+    """
+    spark = snap.spark
+    inputs = sync.sync_inputs(snap, checkpoint=True)
+    changes = _write(sync.sync_change_set(snap, inputs), f"{out}/changes")
+    skipped = _write(sync.sync_skipped(snap, inputs.missing), f"{out}/skipped")
+    _write(sync.audit_messages(skipped, changes), f"{out}/audit_log")
+    _write(sync.render_statements(changes), f"{out}/statements")
+    steps = spark.createDataFrame(sorted(sync.STEP_ACTIONS.items()), "step int, action string")
+    per_step = changes.groupBy("step").agg(F.count(F.lit(1)).alias("changes"))
+    return steps.join(per_step, "step", "left").select(
+        "step", "action", F.coalesce("changes", F.lit(0)).cast("bigint").alias("changes")
+    )
+
+
+def reconcile_run(spark: SparkSession, base: str) -> DataFrame:
+    """The scheduled reconciliation: write one snapshot's change set and report per step."""
+    out = f"{output_root(spark)}/reconcile/{_snapshot_key(base)}"
+    return write_reconciliation(load_snapshot(spark, base), out)
+
+
+def write_provisioning(snap: Snapshot, out: str) -> DataFrame:
+    """Check every request, write statuses, changes and statements; count per status."""
+    statuses = _write(provision.provision_checks(snap), f"{out}/statuses")
+    changes = _write(provision.provision_changes(snap, statuses), f"{out}/changes")
+    _write(sync.render_statements(changes, keys=["service_id"]), f"{out}/statements")
+    return statuses.groupBy("status").agg(F.count(F.lit(1)).alias("requests"))
+
+
+def provisioning_run(spark: SparkSession, base: str) -> DataFrame:
+    """Bulk provisioning: write accepted services' changes and report requests per status."""
+    out = f"{output_root(spark)}/provisioning/{_snapshot_key(base)}"
+    return write_provisioning(load_snapshot(spark, base), out)
+
+
+DRIFT_VIEWS = ("authorized_users", "missing_users", "unauthorized_users", "unused_mapped_users")
+
+
+def publish_drift_views(snap: Snapshot) -> DataFrame:
+    """Register the four drift relations as temporary views and report their sizes."""
+    inputs = sync.sync_inputs(snap)
+    relations = {
+        "authorized_users": inputs.authorized,
+        "missing_users": inputs.missing,
+        "unauthorized_users": inputs.unauthorized,
+        "unused_mapped_users": inputs.unused,
+    }
+    sizes = None
+    for name in DRIFT_VIEWS:
+        relations[name].createOrReplaceTempView(name)
+        size = snap.spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("view_name"), "rows"
+        )
+        sizes = size if sizes is None else sizes.unionByName(size)
+    return sizes
+
+
+def drift_views_publish(spark: SparkSession, base: str) -> DataFrame:
+    return publish_drift_views(load_snapshot(spark, base))
+
+
+def ingest_snapshot(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Copy the snapshot tables, checked against their declared schemas, into one new
+    published version of a store; report rows read and written per table.
+
+    Rows are copied exactly, repeats and NULLs included. A table whose stored schema
+    differs from the declared one fails the job before anything is published.
+    """
+    frames = {name: read_table_checked(spark, table_path(base, name), name) for name in SNAPSHOT_TABLES}
+    read_counts = {name: df.count() for name, df in frames.items()}
+    version = publish(spark, out, frames)
+    written = {name: read_published(spark, out, name, version).count() for name in SNAPSHOT_TABLES}
+    return spark.createDataFrame(
+        [(name, read_counts[name], written[name]) for name in SNAPSHOT_TABLES],
+        "table_name string, rows_read bigint, rows_written bigint",
+    )
+
+
+def snapshot_ingest(spark: SparkSession, base: str) -> DataFrame:
+    return ingest_snapshot(spark, base, new_run_dir(spark, "snapshot"))
+
+
+def publish_derived_login_rules(snap: Snapshot, out: str) -> DataFrame:
+    """Derive login rules from rule properties and publish them as a new version of the
+    login rule table; returns the published rows."""
+    version = publish(snap.spark, out, {"authentication_rules": rules.derive_login_rules(snap)})
+    return read_published(snap.spark, out, "authentication_rules", version)
+
+
+def derive_login_rules(spark: SparkSession, base: str) -> DataFrame:
+    return publish_derived_login_rules(load_snapshot(spark, base), new_run_dir(spark, "login-rules"))
+
+
+def write_request_verdicts(snap: Snapshot, out: str) -> DataFrame:
+    """Write one verdict per request_id by overwrite (a rerun replaces, never duplicates)."""
+    return _write(requests.audit_requests(snap), out)
+
+
+def audit_requests(spark: SparkSession, base: str) -> DataFrame:
+    out = f"{output_root(spark)}/request-verdicts/{_snapshot_key(base)}"
+    return write_request_verdicts(load_snapshot(spark, base), out)
+
+
+def append_properties(spark: SparkSession, properties_path: str, new_rows: DataFrame) -> int:
+    """Append new property rows to a properties dataset, each with a fresh property_id.
+
+    Ids are the current maximum plus one plus a per-row unique offset, so they never
+    collide with existing ids; the new rows are written once and then appended, so the
+    ids do not change if a task is retried. Returns the number of rows appended.
+    """
+    existing = spark.read.parquet(properties_path)
+    top = existing.agg(F.coalesce(F.max("property_id"), F.lit(0))).scalar()
+    staged_path = new_run_dir(spark, "property-append")
+    staged = new_rows.select(
+        (top + F.lit(1) + F.monotonically_increasing_id()).alias("property_id"), *rules.PROPERTY_COLUMNS
+    )
+    staged.write.parquet(staged_path)
+    fresh = spark.read.parquet(staged_path)
+    fresh.write.mode("append").parquet(properties_path)
+    return fresh.count()
