@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantflow.operators.desired import authorized_users, service_role_names
+from grantflow.operators.desired import entitled_service_ids, service_role_names
 from grantflow.sources.tables import Snapshot
 
 
@@ -32,11 +32,9 @@ def membership_edges(snap: Snapshot) -> DataFrame:
     )
 
 
-def entitled_service_roles(snap: Snapshot, authorized: DataFrame | None = None) -> DataFrame:
+def entitled_service_roles(snap: Snapshot) -> DataFrame:
     """Role names of the services that have at least one entitlement (small)."""
-    au = authorized if authorized is not None else authorized_users(snap)
-    entitled_ids = au.select("service_id").distinct()
-    return service_role_names(snap).join(entitled_ids, "service_id", "left_semi")
+    return service_role_names(snap).join(entitled_service_ids(snap), "service_id", "left_semi")
 
 
 def _role_oids(snap: Snapshot, names: DataFrame, name_col: str, oid_col: str) -> DataFrame:
@@ -75,14 +73,14 @@ def grants_to_assumable_roles(snap: Snapshot, assumable_roles: DataFrame) -> Dat
     )
 
 
-def managed_user_grants(snap: Snapshot, authorized: DataFrame | None = None) -> DataFrame:
+def managed_user_grants(snap: Snapshot) -> DataFrame:
     """Grants of an entitled service's user role to a member: (assumable_username, service_user_role)."""
-    return grants_of_user_roles(snap, entitled_service_roles(snap, authorized))
+    return grants_of_user_roles(snap, entitled_service_roles(snap))
 
 
-def managed_assumable_grants(snap: Snapshot, authorized: DataFrame | None = None) -> DataFrame:
+def managed_assumable_grants(snap: Snapshot) -> DataFrame:
     """Grants of a user to an entitled service's assumable role: (assumable_username, service_assumable_role)."""
-    return grants_to_assumable_roles(snap, entitled_service_roles(snap, authorized))
+    return grants_to_assumable_roles(snap, entitled_service_roles(snap))
 
 
 def service_role_presence(snap: Snapshot) -> DataFrame:

@@ -94,17 +94,27 @@ def entitlement_rows(snap: Snapshot) -> DataFrame:
     return _login_rows(snap).unionByName(_impersonation_rows(snap)).unionByName(_device_rows(snap))
 
 
-def authorized_users(snap: Snapshot) -> DataFrame:
-    """Desired access: distinct entitlements of known services with their role names.
+def known_entitlements(snap: Snapshot) -> DataFrame:
+    """Entitlement rows of known services with their role names, not de-duplicated.
 
     Rules whose service_id is NULL or unknown drop out in the inner join with the
-    (broadcast) service dimension. One shuffle: the distinct over the full row, with a
-    partial aggregate on each source before the exchange.
+    (broadcast) service dimension; no shuffle. Membership tests (semi and anti joins,
+    existence of a NULL name) give the same answer on this relation as on
+    ``authorized_users`` and skip its de-duplication.
     """
     services = snap.small(service_role_names(snap))
-    return (
-        entitlement_rows(snap)
-        .join(services, "service_id")
-        .select(*AUTHORIZED_COLUMNS)
-        .distinct()
-    )
+    return entitlement_rows(snap).join(services, "service_id").select(*AUTHORIZED_COLUMNS)
+
+
+def authorized_users(snap: Snapshot) -> DataFrame:
+    """Desired access: distinct entitlements of known services with their role names.
+
+    One shuffle: the distinct over the full row, with a partial aggregate on each
+    source before the exchange.
+    """
+    return known_entitlements(snap).distinct()
+
+
+def entitled_service_ids(snap: Snapshot) -> DataFrame:
+    """Ids of services with at least one entitlement (a small relation)."""
+    return known_entitlements(snap).select("service_id").distinct()

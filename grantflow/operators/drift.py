@@ -26,7 +26,7 @@ from grantflow.operators.catalog import (
     managed_user_grants,
     service_role_presence,
 )
-from grantflow.operators.desired import AUTHORIZED_COLUMNS, authorized_users
+from grantflow.operators.desired import AUTHORIZED_COLUMNS, authorized_users, known_entitlements
 from grantflow.sources.tables import Snapshot
 
 MISSING_COLUMNS = AUTHORIZED_COLUMNS + [
@@ -48,8 +48,8 @@ def missing_users(snap: Snapshot, authorized: DataFrame | None = None) -> DataFr
     has_role = snap.db_roles.select(
         F.col("rolname").alias("assumable_username"), F.lit(True).alias("_role")
     )
-    user_grants = managed_user_grants(snap, au).withColumn("_user_grant", F.lit(True))
-    assumable_grants = managed_assumable_grants(snap, au).withColumn("_assumable_grant", F.lit(True))
+    user_grants = managed_user_grants(snap).withColumn("_user_grant", F.lit(True))
+    assumable_grants = managed_assumable_grants(snap).withColumn("_assumable_grant", F.lit(True))
     presence = snap.small(
         service_role_presence(snap).select(
             "service_id",
@@ -72,49 +72,48 @@ def missing_users(snap: Snapshot, authorized: DataFrame | None = None) -> DataFr
     return needs.join(presence, "service_id", "left").select(*MISSING_COLUMNS)
 
 
-def excess_assumable_grants(snap: Snapshot, authorized: DataFrame | None = None) -> DataFrame:
+def excess_assumable_grants(snap: Snapshot) -> DataFrame:
     """Managed user-to-assumable-role grants with no entitlement (NOT IN semantics)."""
-    au = _authorized(snap, authorized)
-    entitled = au.select("service_assumable_role", "assumable_username")
+    ent = known_entitlements(snap)
+    entitled = ent.select("service_assumable_role", "assumable_username").distinct()
     hidden = snap.small(
-        au.where(F.col("assumable_username").isNull()).select("service_assumable_role").distinct()
+        ent.where(F.col("assumable_username").isNull()).select("service_assumable_role").distinct()
     )
     return (
-        managed_assumable_grants(snap, au)
+        managed_assumable_grants(snap)
         .join(entitled, ["service_assumable_role", "assumable_username"], "left_anti")
         .join(hidden, "service_assumable_role", "left_anti")
         .select("assumable_username", "service_assumable_role")
     )
 
 
-def excess_user_grants(snap: Snapshot, authorized: DataFrame | None = None) -> DataFrame:
+def excess_user_grants(snap: Snapshot) -> DataFrame:
     """Managed user-role grants with no entitlement (NOT IN semantics)."""
-    au = _authorized(snap, authorized)
-    entitled = au.select("service_user_role", "assumable_username")
+    ent = known_entitlements(snap)
+    entitled = ent.select("service_user_role", "assumable_username").distinct()
     hidden = snap.small(
-        au.where(F.col("assumable_username").isNull()).select("service_user_role").distinct()
+        ent.where(F.col("assumable_username").isNull()).select("service_user_role").distinct()
     )
     return (
-        managed_user_grants(snap, au)
+        managed_user_grants(snap)
         .join(entitled, ["service_user_role", "assumable_username"], "left_anti")
         .join(hidden, "service_user_role", "left_anti")
         .select("assumable_username", "service_user_role")
     )
 
 
-def unauthorized_users(snap: Snapshot, authorized: DataFrame | None = None) -> DataFrame:
+def unauthorized_users(snap: Snapshot) -> DataFrame:
     """All excess managed grants; exactly one of the two role columns is set per row.
 
     The two parts are disjoint (their NULL column differs) and each is distinct, so
     the union needs no further de-duplication.
     """
-    au = _authorized(snap, authorized)
-    assumable = excess_assumable_grants(snap, au).select(
+    assumable = excess_assumable_grants(snap).select(
         "assumable_username",
         F.lit(None).cast("string").alias("service_user_role"),
         "service_assumable_role",
     )
-    user = excess_user_grants(snap, au).select(
+    user = excess_user_grants(snap).select(
         "assumable_username",
         "service_user_role",
         F.lit(None).cast("string").alias("service_assumable_role"),
@@ -152,15 +151,15 @@ def mapped_roles(snap: Snapshot) -> DataFrame:
     )
 
 
-def unused_mapped_users(snap: Snapshot, authorized: DataFrame | None = None) -> DataFrame:
+def unused_mapped_users(snap: Snapshot) -> DataFrame:
     """Mapped roles entitled to no service at all (NOT IN semantics).
 
     Any entitlement with a NULL username empties the result; with no entitlements,
     every mapped role is returned, service roles included.
     """
-    au = _authorized(snap, authorized)
-    entitled = au.select(F.col("assumable_username").alias("rolname"))
-    null_names = au.where(F.col("assumable_username").isNull()).agg(F.count(F.lit(1))).scalar()
+    ent = known_entitlements(snap)
+    entitled = ent.select(F.col("assumable_username").alias("rolname")).distinct()
+    null_names = ent.where(F.col("assumable_username").isNull()).agg(F.count(F.lit(1))).scalar()
     return (
         mapped_roles(snap)
         .join(entitled, "rolname", "left_anti")

@@ -207,8 +207,8 @@ def account_endpoint_access(snap: Snapshot) -> DataFrame:
         .distinct()
     )
     has_role = snap.db_roles.select(F.col("rolname").alias("assumable_username"), F.lit(True).alias("_role"))
-    ug = managed_user_grants(snap, au).withColumn("_ug", F.lit(True))
-    ag = managed_assumable_grants(snap, au).withColumn("_ag", F.lit(True))
+    ug = managed_user_grants(snap).withColumn("_ug", F.lit(True))
+    ag = managed_assumable_grants(snap).withColumn("_ag", F.lit(True))
     return (
         rows.join(has_role, "assumable_username", "left")
         .join(ug, ["assumable_username", "service_user_role"], "left")
@@ -229,14 +229,14 @@ def access_certification(snap: Snapshot) -> DataFrame:
     entitled = au.where(F.col("assumable_username").isNotNull()).select(
         "service_user_role", "assumable_username", F.lit(True).alias("_e"), F.lit(False).alias("_g")
     )
-    granted = managed_user_grants(snap, au).select(
+    granted = managed_user_grants(snap).select(
         "service_user_role", "assumable_username", F.lit(False).alias("_e"), F.lit(True).alias("_g")
     )
     pairs = entitled.unionByName(granted).groupBy("service_user_role", "assumable_username").agg(
         F.max("_e").alias("entitled"), F.max("_g").alias("has_user_grant")
     )
     role_map = snap.small(au.select("service_user_role", "service_assumable_role").distinct())
-    ag = managed_assumable_grants(snap, au).withColumn("_ag", F.lit(True))
+    ag = managed_assumable_grants(snap).withColumn("_ag", F.lit(True))
     return (
         pairs.join(role_map, "service_user_role")
         .join(ag, ["assumable_username", "service_assumable_role"], "left")
@@ -259,7 +259,7 @@ def drift_summary_by_service(snap: Snapshot) -> DataFrame:
         missing_users(snap, au).groupBy("service_id").agg(F.count_distinct("assumable_username").alias("missing"))
     )
     roles = snap.small(au.select("service_id", "service_user_role", "service_assumable_role").distinct())
-    ua = unauthorized_users(snap, au)
+    ua = unauthorized_users(snap)
     by_user_role = ua.where(F.col("service_user_role").isNotNull()).join(
         roles.select("service_id", "service_user_role"), "service_user_role"
     )

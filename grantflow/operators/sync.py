@@ -75,27 +75,23 @@ class SyncInputs:
 
 
 def sync_inputs(snap: Snapshot, checkpoint: bool = False) -> SyncInputs:
-    """Build the drift relations on one authorized_users plan.
+    """Build the drift relations of one snapshot.
 
-    With ``checkpoint``, authorized_users and missing_users are checkpointed to the
-    session's checkpoint folder first, so a job that writes several outputs computes
-    each of them once and its lineage is cut.
+    With ``checkpoint``, missing_users and unauthorized_users, which several changes
+    and side outputs read, are checkpointed to the session's checkpoint folder first:
+    each is computed once and later plans start from the stored rows.
     """
     au = authorized_users(snap)
+    missing = missing_users(snap, au)
+    unauthorized = unauthorized_users(snap)
     if checkpoint:
-        au = au.checkpoint()
-        missing = missing_users(snap, au).checkpoint()
-        return SyncInputs(
-            authorized=au,
-            missing=missing,
-            unauthorized=unauthorized_users(snap, au),
-            unused=unused_mapped_users(snap, au),
-        )
+        missing = missing.checkpoint()
+        unauthorized = unauthorized.checkpoint()
     return SyncInputs(
         authorized=au,
-        missing=missing_users(snap, au),
-        unauthorized=unauthorized_users(snap, au),
-        unused=unused_mapped_users(snap, au),
+        missing=missing,
+        unauthorized=unauthorized,
+        unused=unused_mapped_users(snap),
     )
 
 

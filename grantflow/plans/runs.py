@@ -26,13 +26,19 @@ from grantflow.sources.tables import (
 
 
 def publish_applied_catalog(snap: Snapshot, out: str) -> sync.AppliedCatalog:
-    """Apply the snapshot's change set and publish roles and grants as one new version.
+    """Apply the snapshot's change set and publish it with the resulting roles and
+    grants as one new version.
 
-    Returns the published catalog as read back, so later plans start from the written
-    tables instead of re-deriving the sync.
+    The change set is written once and both tables are derived from the stored copy;
+    the published catalog is returned as read back, so later plans start from the
+    written tables instead of re-deriving the sync.
     """
-    applied = sync.apply_change_set(snap)
-    version = publish(snap.spark, out, {"roles": applied.roles, "edges": applied.edges})
+    spark = snap.spark
+    staged = f"{out}/_staging/changes"
+    sync.sync_change_set(snap).write.mode("overwrite").parquet(staged)
+    changes = spark.read.parquet(staged)
+    applied = sync.apply_change_set(snap, changes)
+    version = publish(spark, out, {"changes": changes, "roles": applied.roles, "edges": applied.edges})
     return sync.AppliedCatalog(
         roles=read_published(snap.spark, out, "roles", version),
         edges=read_published(snap.spark, out, "edges", version),
