@@ -32,9 +32,15 @@ def membership_edges(snap: Snapshot) -> DataFrame:
     )
 
 
-def entitled_service_roles(snap: Snapshot) -> DataFrame:
-    """Role names of the services that have at least one entitlement (small)."""
-    return service_role_names(snap).join(entitled_service_ids(snap), "service_id", "left_semi")
+def entitled_service_roles(snap: Snapshot, entitlements: DataFrame | None = None) -> DataFrame:
+    """Role names of the services that have at least one entitlement (small).
+
+    ``entitlements`` is any relation carrying the entitled services' role names
+    (``authorized_users`` or its undeduplicated form); by default it is derived here.
+    """
+    if entitlements is None:
+        return service_role_names(snap).join(entitled_service_ids(snap), "service_id", "left_semi")
+    return entitlements.select("service_id", "service_user_role", "service_assumable_role").distinct()
 
 
 def _role_oids(snap: Snapshot, names: DataFrame, name_col: str, oid_col: str) -> DataFrame:
@@ -73,14 +79,14 @@ def grants_to_assumable_roles(snap: Snapshot, assumable_roles: DataFrame) -> Dat
     )
 
 
-def managed_user_grants(snap: Snapshot) -> DataFrame:
+def managed_user_grants(snap: Snapshot, entitlements: DataFrame | None = None) -> DataFrame:
     """Grants of an entitled service's user role to a member: (assumable_username, service_user_role)."""
-    return grants_of_user_roles(snap, entitled_service_roles(snap))
+    return grants_of_user_roles(snap, entitled_service_roles(snap, entitlements))
 
 
-def managed_assumable_grants(snap: Snapshot) -> DataFrame:
+def managed_assumable_grants(snap: Snapshot, entitlements: DataFrame | None = None) -> DataFrame:
     """Grants of a user to an entitled service's assumable role: (assumable_username, service_assumable_role)."""
-    return grants_to_assumable_roles(snap, entitled_service_roles(snap))
+    return grants_to_assumable_roles(snap, entitled_service_roles(snap, entitlements))
 
 
 def service_role_presence(snap: Snapshot) -> DataFrame:

@@ -42,14 +42,27 @@ def _authorized(snap: Snapshot, authorized: DataFrame | None) -> DataFrame:
     return authorized if authorized is not None else authorized_users(snap)
 
 
-def missing_users(snap: Snapshot, authorized: DataFrame | None = None) -> DataFrame:
-    """Entitlements lacking their role or either grant; one row per authorized_users row."""
+def missing_users(
+    snap: Snapshot,
+    authorized: DataFrame | None = None,
+    user_grants: DataFrame | None = None,
+    assumable_grants: DataFrame | None = None,
+) -> DataFrame:
+    """Entitlements lacking their role or either grant; one row per authorized_users row.
+
+    The managed grants may be passed in when other relations of the same run read
+    them too (see ``sync.sync_inputs``).
+    """
     au = _authorized(snap, authorized)
     has_role = snap.db_roles.select(
         F.col("rolname").alias("assumable_username"), F.lit(True).alias("_role")
     )
-    user_grants = managed_user_grants(snap).withColumn("_user_grant", F.lit(True))
-    assumable_grants = managed_assumable_grants(snap).withColumn("_assumable_grant", F.lit(True))
+    if user_grants is None:
+        user_grants = managed_user_grants(snap, au)
+    if assumable_grants is None:
+        assumable_grants = managed_assumable_grants(snap, au)
+    user_grants = user_grants.withColumn("_user_grant", F.lit(True))
+    assumable_grants = assumable_grants.withColumn("_assumable_grant", F.lit(True))
     presence = snap.small(
         service_role_presence(snap).select(
             "service_id",
@@ -72,48 +85,64 @@ def missing_users(snap: Snapshot, authorized: DataFrame | None = None) -> DataFr
     return needs.join(presence, "service_id", "left").select(*MISSING_COLUMNS)
 
 
-def excess_assumable_grants(snap: Snapshot) -> DataFrame:
+def _entitlements(snap: Snapshot, entitlements: DataFrame | None) -> DataFrame:
+    """Membership tests read either authorized_users (when a run already holds it) or
+    the undeduplicated entitlement rows; both give the same answers."""
+    return entitlements if entitlements is not None else known_entitlements(snap)
+
+
+def excess_assumable_grants(
+    snap: Snapshot, entitlements: DataFrame | None = None, grants: DataFrame | None = None
+) -> DataFrame:
     """Managed user-to-assumable-role grants with no entitlement (NOT IN semantics)."""
-    ent = known_entitlements(snap)
+    ent = _entitlements(snap, entitlements)
     entitled = ent.select("service_assumable_role", "assumable_username").distinct()
     hidden = snap.small(
         ent.where(F.col("assumable_username").isNull()).select("service_assumable_role").distinct()
     )
+    managed = grants if grants is not None else managed_assumable_grants(snap, ent)
     return (
-        managed_assumable_grants(snap)
-        .join(entitled, ["service_assumable_role", "assumable_username"], "left_anti")
+        managed.join(entitled, ["service_assumable_role", "assumable_username"], "left_anti")
         .join(hidden, "service_assumable_role", "left_anti")
         .select("assumable_username", "service_assumable_role")
     )
 
 
-def excess_user_grants(snap: Snapshot) -> DataFrame:
+def excess_user_grants(
+    snap: Snapshot, entitlements: DataFrame | None = None, grants: DataFrame | None = None
+) -> DataFrame:
     """Managed user-role grants with no entitlement (NOT IN semantics)."""
-    ent = known_entitlements(snap)
+    ent = _entitlements(snap, entitlements)
     entitled = ent.select("service_user_role", "assumable_username").distinct()
     hidden = snap.small(
         ent.where(F.col("assumable_username").isNull()).select("service_user_role").distinct()
     )
+    managed = grants if grants is not None else managed_user_grants(snap, ent)
     return (
-        managed_user_grants(snap)
-        .join(entitled, ["service_user_role", "assumable_username"], "left_anti")
+        managed.join(entitled, ["service_user_role", "assumable_username"], "left_anti")
         .join(hidden, "service_user_role", "left_anti")
         .select("assumable_username", "service_user_role")
     )
 
 
-def unauthorized_users(snap: Snapshot) -> DataFrame:
+def unauthorized_users(
+    snap: Snapshot,
+    entitlements: DataFrame | None = None,
+    user_grants: DataFrame | None = None,
+    assumable_grants: DataFrame | None = None,
+) -> DataFrame:
     """All excess managed grants; exactly one of the two role columns is set per row.
 
     The two parts are disjoint (their NULL column differs) and each is distinct, so
     the union needs no further de-duplication.
     """
-    assumable = excess_assumable_grants(snap).select(
+    ent = _entitlements(snap, entitlements)
+    assumable = excess_assumable_grants(snap, ent, assumable_grants).select(
         "assumable_username",
         F.lit(None).cast("string").alias("service_user_role"),
         "service_assumable_role",
     )
-    user = excess_user_grants(snap).select(
+    user = excess_user_grants(snap, ent, user_grants).select(
         "assumable_username",
         "service_user_role",
         F.lit(None).cast("string").alias("service_assumable_role"),
@@ -151,13 +180,13 @@ def mapped_roles(snap: Snapshot) -> DataFrame:
     )
 
 
-def unused_mapped_users(snap: Snapshot) -> DataFrame:
+def unused_mapped_users(snap: Snapshot, entitlements: DataFrame | None = None) -> DataFrame:
     """Mapped roles entitled to no service at all (NOT IN semantics).
 
     Any entitlement with a NULL username empties the result; with no entitlements,
     every mapped role is returned, service roles included.
     """
-    ent = known_entitlements(snap)
+    ent = _entitlements(snap, entitlements)
     entitled = ent.select(F.col("assumable_username").alias("rolname")).distinct()
     null_names = ent.where(F.col("assumable_username").isNull()).agg(F.count(F.lit(1))).scalar()
     return (

@@ -28,7 +28,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantflow.functions.names import quote_ident, unusable_name
-from grantflow.operators.catalog import membership_edges
+from grantflow.operators.catalog import (
+    managed_assumable_grants,
+    managed_user_grants,
+    membership_edges,
+)
 from grantflow.operators.desired import authorized_users
 from grantflow.operators.drift import (
     MISSING_COLUMNS,
@@ -75,23 +79,30 @@ class SyncInputs:
 
 
 def sync_inputs(snap: Snapshot, checkpoint: bool = False) -> SyncInputs:
-    """Build the drift relations of one snapshot.
+    """Build the drift relations of one snapshot on shared parts.
 
-    With ``checkpoint``, missing_users and unauthorized_users, which several changes
-    and side outputs read, are checkpointed to the session's checkpoint folder first:
-    each is computed once and later plans start from the stored rows.
+    ``authorized_users`` and the two managed-grant relations feed every drift
+    relation. With ``checkpoint`` they, and ``missing_users`` (read by the create,
+    grant and skip outputs), are stored in the session's checkpoint folder first: the
+    rule tables and the grant table are then scanned once per run, and later plans
+    start from the stored rows.
     """
     au = authorized_users(snap)
-    missing = missing_users(snap, au)
-    unauthorized = unauthorized_users(snap)
+    if checkpoint:
+        au = au.checkpoint()
+    user_grants = managed_user_grants(snap, au)
+    assumable_grants = managed_assumable_grants(snap, au)
+    if checkpoint:
+        user_grants = user_grants.checkpoint()
+        assumable_grants = assumable_grants.checkpoint()
+    missing = missing_users(snap, au, user_grants, assumable_grants)
     if checkpoint:
         missing = missing.checkpoint()
-        unauthorized = unauthorized.checkpoint()
     return SyncInputs(
         authorized=au,
         missing=missing,
-        unauthorized=unauthorized,
-        unused=unused_mapped_users(snap),
+        unauthorized=unauthorized_users(snap, au, user_grants, assumable_grants),
+        unused=unused_mapped_users(snap, au),
     )
 
 
@@ -171,8 +182,11 @@ def sync_drop_roles(snap: Snapshot, unused: DataFrame | None = None) -> DataFram
 
 
 def sync_change_set(snap: Snapshot, inputs: SyncInputs | None = None) -> DataFrame:
-    """All six steps from one snapshot. The parts differ in step, so their union is distinct."""
-    i = inputs if inputs is not None else sync_inputs(snap)
+    """All six steps from one snapshot. The parts differ in step, so their union is distinct.
+
+    Without ``inputs``, the shared drift parts are checkpointed (see ``sync_inputs``).
+    """
+    i = inputs if inputs is not None else sync_inputs(snap, checkpoint=True)
     return (
         sync_create_roles(snap, i.missing)
         .unionByName(sync_grants(snap, i.missing))
@@ -198,6 +212,14 @@ class AppliedCatalog:
         edges = self.edges.select(F.lit("edge").alias("kind"), "role_name", "member_name")
         return roles.unionByName(edges)
 
+    def checkpointed(self) -> AppliedCatalog:
+        """Both tables stored in the session's checkpoint folder and read back.
+
+        A second sync reads the catalog in several places; from stored rows each read
+        is a scan instead of a re-derivation of the first sync's whole plan.
+        """
+        return AppliedCatalog(roles=self.roles.checkpoint(), edges=self.edges.checkpoint())
+
 
 def apply_change_set(
     snap: Snapshot, changes: DataFrame | None = None, edges: DataFrame | None = None
@@ -208,7 +230,7 @@ def apply_change_set(
     removes the role and every edge where it is either end. Adds and removes are a
     union and anti joins, so nothing is collected.
     """
-    cs = changes if changes is not None else sync_change_set(snap)
+    cs = changes if changes is not None else sync_change_set(snap).checkpoint()
     e0 = edges if edges is not None else membership_edges(snap)
     created = cs.where(F.col("action") == "CREATE_ROLE").select(F.col("target").alias("rolname"))
     dropped = cs.where(F.col("action") == "DROP_ROLE").select(F.col("target").alias("rolname"))
@@ -251,15 +273,20 @@ def catalog_snapshot(snap: Snapshot, applied: AppliedCatalog) -> Snapshot:
     return snap.replace(db_roles=roles, role_members=members)
 
 
-def sync_convergence_check(snap: Snapshot, applied: AppliedCatalog | None = None) -> DataFrame:
+def sync_convergence_check(
+    snap: Snapshot, applied: AppliedCatalog | None = None, stored: bool = False
+) -> DataFrame:
     """The change set computed again after applying one: empty when the sync converges.
 
     Expected empty except when a username is itself a service role name; skipped rows
-    stay missing and produce no change. Pass the applied catalog as read back from its
-    published version, so this plan does not re-derive the first sync.
+    stay missing and produce no change. The applied catalog is checkpointed first
+    unless ``stored`` says it was already read back from written tables (as a published
+    version is), so the second sync never re-derives the first.
     """
-    after = catalog_snapshot(snap, applied if applied is not None else apply_change_set(snap))
-    return sync_change_set(after)
+    after = applied if applied is not None else apply_change_set(snap)
+    if not stored:
+        after = after.checkpointed()
+    return sync_change_set(catalog_snapshot(snap, after))
 
 
 def render_statements(changes: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -307,5 +334,5 @@ def audit_messages(skipped: DataFrame, changes: DataFrame) -> DataFrame:
 
 def sync_audit_log(snap: Snapshot, inputs: SyncInputs | None = None) -> DataFrame:
     """One message per skipped row and per change of a sync run."""
-    i = inputs if inputs is not None else sync_inputs(snap)
+    i = inputs if inputs is not None else sync_inputs(snap, checkpoint=True)
     return audit_messages(sync_skipped(snap, i.missing), sync_change_set(snap, i))

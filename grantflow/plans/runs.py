@@ -55,7 +55,7 @@ def sync_convergence_check(spark: SparkSession, base: str) -> DataFrame:
     """The change set of the published post-sync catalog; empty when one sync converges."""
     snap = load_snapshot(spark, base)
     applied = publish_applied_catalog(snap, new_run_dir(spark, "catalog"))
-    return sync.sync_convergence_check(snap, applied)
+    return sync.sync_convergence_check(snap, applied, stored=True)
 
 
 def _snapshot_key(base: str) -> str:
