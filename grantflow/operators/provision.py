@@ -15,7 +15,7 @@ stops the others:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantflow.functions.json_fields import as_text, parse_fields, variant_type
@@ -78,9 +78,13 @@ def provision_checks(snap: Snapshot, requests: DataFrame | None = None) -> DataF
     unknown = F.col("service_user_role").isNull()
     exists = F.col("user_role_exists") | F.col("assumable_role_exists")
     in_play = ~unknown & ~exists
-    first_in_play = F.min(F.when(in_play, F.col("service_id"))).over(
-        Window.partitionBy("service_user_role")
+    firsts = (
+        r.where(in_play)
+        .groupBy("service_user_role")
+        .agg(F.min("service_id").alias("_first_in_play"))
     )
+    r = r.join(firsts, "service_user_role", "left")
+    first_in_play = F.col("_first_in_play")
     status = (
         F.when(unknown, F.lit("unknown_service"))
         .when(exists, F.lit("roles_exist"))

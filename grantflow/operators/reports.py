@@ -7,7 +7,7 @@ sync never revokes, and how much drift each service has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantflow.functions.posix_regex import checked_patterns
@@ -33,18 +33,21 @@ from grantflow.sources.tables import Snapshot
 
 
 def role_name_collisions(snap: Snapshot) -> DataFrame:
-    """Services that share their role names with another service (users are pooled)."""
-    w = Window.partitionBy("service_user_role")
-    return (
-        service_role_names(snap)
-        .select(
-            "service_id",
-            "service_user_role",
-            F.min("service_id").over(w).alias("first_service_id"),
-            F.count(F.lit(1)).over(w).alias("group_size"),
-        )
+    """Services that share their role names with another service (users are pooled).
+
+    Group sizes come from a partial aggregate per role name joined back to the
+    services, so even one role name shared by very many services is never gathered
+    into a single task.
+    """
+    names = service_role_names(snap).select("service_id", "service_user_role")
+    groups = (
+        names.groupBy("service_user_role")
+        .agg(F.min("service_id").alias("first_service_id"), F.count(F.lit(1)).alias("group_size"))
         .where(F.col("group_size") >= 2)
     )
+    return names.join(groups, "service_user_role").select(
+        "service_id", "service_user_role", "first_service_id", "group_size"
+    )
 
 
 def invalid_usernames(snap: Snapshot) -> DataFrame:
