@@ -6,8 +6,9 @@ import os
 
 import pytest
 
-from grantflow.operators import oracle_sql
+from grantflow.operators import oracle_sql, requests
 from grantflow.plans import batch, runs
+from grantflow.sources.tables import load_snapshot
 from tests.compare import assert_same
 
 CASES = [
@@ -50,3 +51,22 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, name, query, sql):
     base = os.path.join(data_root, folder)
     assert_same(query(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_late_changes_with_many_small_ranges(spark, data_root, folder):
+    """Ranges of a few ids each, so the prefix over ranges does most of the work."""
+    base = os.path.join(data_root, folder)
+    snap = load_snapshot(spark, base)
+    got = requests.late_change_report(snap, rows_per_bucket=3, min_buckets=1)
+    assert_same(got, base, oracle_sql.LATE_CHANGE_REPORT_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_top_callers_with_one_salt_bucket_and_many(spark, data_root, folder):
+    """The two-stage ranking gives the same top-k whatever the number of salt buckets."""
+    base = os.path.join(data_root, folder)
+    snap = load_snapshot(spark, base)
+    for buckets in (1, 3, 256):
+        got = requests.top_callers_per_audience(snap, salt_buckets=buckets)
+        assert_same(got, base, oracle_sql.TOP_CALLERS_PER_AUDIENCE_SQL)
