@@ -10,7 +10,7 @@ replayed batch changes nothing and a restart resumes from the checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantflow.operators.requests import entitled_endpoints, label_requests
@@ -44,9 +44,11 @@ def _run_keyed(agg: DataFrame, out: str, name: str) -> None:
 
 
 def _latest_per_key(spark: SparkSession, out: str, name: str, keys: list[str]) -> DataFrame:
+    """The row of each key from the last batch that updated it (a partial aggregate,
+    so a key updated by every batch is combined map-side rather than sorted whole)."""
     rows = spark.read.option("basePath", f"{out}/{name}").parquet(f"{out}/{name}/batch_id=*")
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", "batch_id")
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v")).select(*keys, "_v.*")
 
 
 def run_request_audit_stream(
