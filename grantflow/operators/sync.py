@@ -78,14 +78,14 @@ class SyncInputs:
     unused: DataFrame
 
 
-def sync_inputs(snap: Snapshot, checkpoint: bool = False) -> SyncInputs:
+def sync_inputs(snap: Snapshot, checkpoint: bool = False, store_missing: bool = True) -> SyncInputs:
     """Build the drift relations of one snapshot on shared parts.
 
     ``authorized_users`` and the two managed-grant relations feed every drift
-    relation. With ``checkpoint`` they, and ``missing_users`` (read by the create,
-    grant and skip outputs), are stored in the session's checkpoint folder first: the
-    rule tables and the grant table are then scanned once per run, and later plans
-    start from the stored rows.
+    relation. With ``checkpoint`` they, and ``missing_users`` unless ``store_missing``
+    is off (a run that reads it once), are stored in the session's checkpoint folder
+    first: the rule tables and the grant table are then scanned once per run, and
+    later plans start from the stored rows.
     """
     au = authorized_users(snap)
     if checkpoint:
@@ -96,7 +96,7 @@ def sync_inputs(snap: Snapshot, checkpoint: bool = False) -> SyncInputs:
         user_grants = user_grants.checkpoint()
         assumable_grants = assumable_grants.checkpoint()
     missing = missing_users(snap, au, user_grants, assumable_grants)
-    if checkpoint:
+    if checkpoint and store_missing:
         missing = missing.checkpoint()
     return SyncInputs(
         authorized=au,
@@ -181,15 +181,29 @@ def sync_drop_roles(snap: Snapshot, unused: DataFrame | None = None) -> DataFram
     return u.select(_change(6, F.col("rolname"), None).alias("c")).select("c.*")
 
 
+def _missing_changes(snap: Snapshot, missing: DataFrame) -> DataFrame:
+    """Steps 1 to 3 in one pass over the missing rows; repeats collapse."""
+    user = F.col("assumable_username")
+    return _inline_changes(
+        eligible_missing(snap, missing),
+        [
+            (F.col("needs_role"), _change(1, user, None)),
+            (F.col("needs_service_user_role"), _change(2, F.col("service_user_role"), user)),
+            (F.col("needs_assumable_role"), _change(3, user, F.col("service_assumable_role"))),
+        ],
+    ).distinct()
+
+
 def sync_change_set(snap: Snapshot, inputs: SyncInputs | None = None) -> DataFrame:
     """All six steps from one snapshot. The parts differ in step, so their union is distinct.
 
-    Without ``inputs``, the shared drift parts are checkpointed (see ``sync_inputs``).
+    Steps 1 to 3 come from one pass over the missing rows and steps 4 and 5 from one
+    pass over the excess grants. Without ``inputs``, the shared drift parts are
+    checkpointed (see ``sync_inputs``).
     """
-    i = inputs if inputs is not None else sync_inputs(snap, checkpoint=True)
+    i = inputs if inputs is not None else sync_inputs(snap, checkpoint=True, store_missing=False)
     return (
-        sync_create_roles(snap, i.missing)
-        .unionByName(sync_grants(snap, i.missing))
+        _missing_changes(snap, i.missing)
         .unionByName(sync_revokes(snap, i.unauthorized))
         .unionByName(sync_drop_roles(snap, i.unused))
     )
