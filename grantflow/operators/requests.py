@@ -22,13 +22,20 @@ VERDICT_UNKNOWN_AUDIENCE = "unknown_audience"
 MAX_BROADCAST_URIS = 1_000_000
 
 
-def entitled_endpoints(snap: Snapshot, authorized: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def entitled_endpoints(
+    snap: Snapshot, authorized: DataFrame | None = None, store: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The endpoint URIs of desired access, and the (uri, username) pairs it allows.
 
     The URI set is broadcast after its size is checked; it is compared with every
-    request, so it must not trigger a shuffle of the request log.
+    request, so it must not trigger a shuffle of the request log. With ``store``,
+    desired access and the pairs are checkpointed first, so the rule tables are read
+    once for the size check and the join, and a stream joins every micro-batch with
+    the stored pairs instead of re-deriving them.
     """
     au = authorized if authorized is not None else authorized_users(snap)
+    if store:
+        au = au.checkpoint()
     uris = au.select(F.col("service_endpoint_uri").alias("audience")).where(
         F.col("audience").isNotNull()
     ).distinct()
@@ -39,6 +46,8 @@ def entitled_endpoints(snap: Snapshot, authorized: DataFrame | None = None) -> t
         .select(F.col("service_endpoint_uri").alias("audience"), F.col("assumable_username").alias("username"))
         .distinct()
     )
+    if store:
+        pairs = pairs.checkpoint()
     return uris, pairs
 
 
@@ -61,7 +70,7 @@ def label_requests(requests: DataFrame, uris: DataFrame, pairs: DataFrame) -> Da
 
 def audit_requests(snap: Snapshot) -> DataFrame:
     """One verdict per distinct request_id (redelivered copies are identical)."""
-    uris, pairs = entitled_endpoints(snap)
+    uris, pairs = entitled_endpoints(snap, store=True)
     reqs = snap.api_requests.select("request_id", "audience", "username").dropDuplicates(["request_id"])
     return label_requests(reqs, uris, pairs).select("request_id", "verdict")
 

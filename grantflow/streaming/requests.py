@@ -56,7 +56,7 @@ def run_request_audit_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the request log, label each request, and count per (audience, verdict)."""
-    uris, pairs = entitled_endpoints(snap)
+    uris, pairs = entitled_endpoints(snap, store=True)
     stream = read_table_stream(snap.spark, log_base, "api_requests", max_files_per_trigger)
     labelled = label_requests(_deduplicated(stream, lateness), uris, pairs)
     agg = labelled.groupBy("audience", "verdict").agg(F.count(F.lit(1)).alias("requests"))
