@@ -33,15 +33,17 @@ from grantflow.llm.word_hashes import mixed, shingle_hashes
 SHINGLE = 5
 SIMILARITY = 0.8
 # Coordinates of a signature. The estimate from them has a standard error of 0.05 at the
-# threshold; candidates are kept down to four errors below it.
+# threshold; candidates are kept down to three errors below it.
 COORDINATES = 64
-SLACK = 0.2
+SLACK = 0.15
 RUNS = 6  # repetitions before each look at the recall
 MOST_ROUNDS = 4
 RECALL = 0.98
-NODE_TEXTS = 64  # nodes up to this size are compared instead of split
-MOST_LEVELS = 14
-BLOCK_TEXTS = 128  # texts of a candidate group that one comparison loads from each side
+NODE_TEXTS = 512  # nodes up to this size are compared instead of split
+MOST_LEVELS = 4  # texts that still share a larger node then are compared exactly
+# Texts, and characters of text, of a candidate group that one comparison loads from each side.
+BLOCK_TEXTS = 512
+BLOCK_CHARS = 16_000_000
 
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 
@@ -60,7 +62,7 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     sign[of[firsts], k] = mixed(least) >> np.uint64(32)
             keys += [k.tobytes() if k.any() else None for k in key]
             signs += [s.tobytes() for s in sign]
-        yield batch[["doc_id", "content"]].assign(key=keys, sign=signs)
+        yield batch[["doc_id", "content", "chars"]].assign(key=keys, sign=signs)
 
 
 def _coordinates(sign: pd.Series) -> np.ndarray:
@@ -110,12 +112,14 @@ def _compare_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     near or above the threshold to another one is handed the first text it connects to."""
     for rows in whole_groups(batches, "node"):
         node, signs = rows["node"].to_numpy(), _coordinates(rows["sign"])
-        a, b = [], []
+        a, b, sure = [], [], np.zeros(len(rows), bool)
         for step in range(1, NODE_TEXTS):
             at = np.flatnonzero(node[step:] == node[:-step])
             if not len(at):
                 break
             same = (signs[at] == signs[at + step]).mean(1)
+            above = at[same >= SIMILARITY]
+            sure[above] = sure[above + step] = True
             at = at[same >= SIMILARITY - SLACK]
             a.append(at)
             b.append(at + step)
@@ -125,9 +129,10 @@ def _compare_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         root = local_roots(len(rows), a, b)
         linked = np.unique(np.concatenate([a, b]))
         keys = rows["key"].to_numpy()
-        yield pd.DataFrame(
-            {"run": rows["run"].to_numpy()[linked], "a": keys[linked], "b": keys[root[linked]]}
-        )
+        yield pd.DataFrame({
+            "run": rows["run"].to_numpy()[linked], "a": keys[linked], "b": keys[root[linked]],
+            "sure": sure[linked],
+        })
 
 
 def _candidates(space: Workspace, sketches: DataFrame) -> DataFrame:
@@ -141,12 +146,12 @@ def _candidates(space: Workspace, sketches: DataFrame) -> DataFrame:
         )
         for level in range(MOST_LEVELS):
             sizes = space.save(nodes.groupBy("node").count().where("count > 1"), "sizes")
-            sized = nodes.join(sizes, "node")
+            sized = nodes.join(broadcast_if_small(sizes), "node")
             small = sized.where(F.col("count") <= NODE_TEXTS).join(sketches, "key")
             links.append(space.save(
                 dealt_by(small.select("run", "node", "key", "sign"), "node").mapInPandas(
-                    _compare_nodes, "run int, a binary, b binary"
-                ).distinct(),
+                    _compare_nodes, "run int, a binary, b binary, sure boolean"
+                ),
                 "links",
             ))
             large = sized.where(F.col("count") > NODE_TEXTS).select("run", "node", "key")
@@ -155,7 +160,9 @@ def _candidates(space: Workspace, sketches: DataFrame) -> DataFrame:
             if level == MOST_LEVELS - 1:
                 # Texts that still share a node agree almost everywhere: one group.
                 first = space.save(large.groupBy("node").agg(F.min("key").alias("b")), "first")
-                links.append(large.join(first, "node").select("run", F.col("key").alias("a"), "b"))
+                links.append(large.join(first, "node").select(
+                    "run", F.col("key").alias("a"), "b", F.lit(True).alias("sure")
+                ))
                 break
             parents, nodes = nodes, space.save(
                 large.join(sketches, "key").select("run", "node", "key", "sign").mapInPandas(
@@ -165,9 +172,9 @@ def _candidates(space: Workspace, sketches: DataFrame) -> DataFrame:
             )
             space.drop(parents, sizes)
         found = reduce(DataFrame.union, links)
-        # The runs' two halves are independent samples of the texts that have a link.
+        # The runs' two halves are independent samples of the texts with a similar one.
         one, two, both = (
-            found.groupBy("a")
+            found.where("sure").groupBy("a")
             .agg(F.bool_or(F.col("run") % 2 == 0).alias("one"), F.bool_or(F.col("run") % 2 == 1).alias("two"))
             .agg(F.count_if("one"), F.count_if("two"), F.count_if(F.col("one") & F.col("two")))
             .first()
@@ -228,24 +235,29 @@ def _compare_cell(cell: pd.DataFrame) -> pd.DataFrame | None:
 def shingle_classes(space: Workspace, docs: DataFrame) -> DataFrame:
     """Near-duplicate classes of ``docs(doc_id, text)``: one row for each document, with
     ``content`` (hash of its text) and ``rows`` (rows that it has) beside the columns that the module's text describes."""
-    schema = docs.select("doc_id").schema.add("content", "long").add("key", "binary").add("sign", "binary")
+    schema = docs.select("doc_id").schema.add("content", "long").add("chars", "integer").add("key", "binary").add("sign", "binary")
     rows = space.save(
-        docs.select("doc_id", F.xxhash64("text").alias("content"), "text").mapInPandas(_sketches, schema),
+        docs.select("doc_id", F.xxhash64("text").alias("content"), F.coalesce(F.length("text"), F.lit(0)).alias("chars"), "text")
+        .mapInPandas(_sketches, schema),
         "rows",
     )
     texts = space.save(
         rows.where("key is not null").groupBy("key").agg(
             F.first("sign").alias("sign"),
             F.min("doc_id").alias("doc_id"),
+            F.max("chars").alias("chars"),
             F.count_distinct(F.struct("doc_id", "content")).alias("copies"),
         ),
         "texts",
     )
     groups = components(space, _candidates(space, texts.select("key", "sign")))
-    groups = space.save(groups.select(F.col("node").alias("key"), F.col("root").alias("grp")), "groups")
-    blocks = groups.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
+    groups = groups.select(F.col("node").alias("key"), F.col("root").alias("grp"))
+    grouped = space.save(groups.join(texts.drop("sign"), "key"), "grouped")
+    blocks = grouped.groupBy("grp").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("chars") / BLOCK_CHARS)).cast("int").alias("blocks")
+    )
     members = space.save(
-        groups.join(space.save(blocks, "blocks"), "grp").join(texts.drop("sign"), "key").withColumn(
+        grouped.join(broadcast_if_small(space.save(blocks, "blocks")), "grp").withColumn(
             "block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
         ),
         "members",

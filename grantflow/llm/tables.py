@@ -65,8 +65,9 @@ def components(space: Workspace, links: DataFrame) -> DataFrame:
     that has a link to another one, ``root`` being the smallest node of its component.
 
     Alternating star contractions: each node hands its larger neighbours, then its
-    smaller ones, to the smallest node it knows, until nothing changes. Each side of a
-    join is a stored table, so a node with very many links can be split among tasks.
+    smaller ones, to the smallest node it knows, until nothing changes. Few links are
+    joined by broadcasts; otherwise both sides of a join are stored tables, so a node with
+    very many links can be split among tasks.
     """
     pairs = space.save(
         links.where("a <> b")
@@ -74,31 +75,30 @@ def components(space: Workspace, links: DataFrame) -> DataFrame:
         .distinct(),
         "links",
     )
+    # What a round derives from the pairs has at most twice as many rows.
+    small = pairs.limit(BROADCAST_ROWS // 2 + 1).count() <= BROADCAST_ROWS // 2
     before = None
     while True:
+        stored: list[DataFrame] = [pairs]
+
+        def other_side(df: DataFrame) -> DataFrame:
+            if small:
+                return F.broadcast(df)
+            stored.append(space.save(df, "side"))
+            return stored[-1]
+
         both = pairs.select("hi", "lo").union(pairs.select("lo", "hi")).toDF("u", "v")
-        least = space.save(both.groupBy("u").agg(F.min("v").alias("m")), "least")
-        large = space.save(
-            both.join(least, "u")
-            .where("v > u")
-            .select(F.col("v").alias("hi"), F.least("u", "m").alias("lo"))
-            .distinct(),
-            "large",
-        )
-        lowest = space.save(large.groupBy("hi").agg(F.min("lo").alias("m")), "lowest")
-        small = (
-            large.join(lowest, "hi")
-            .where("lo <> m")
-            .select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-            .union(lowest)
-            .distinct()
+        least = other_side(both.groupBy("u").agg(F.min("v").alias("m")))
+        large = both.join(least, "u").where("v > u").select(
+            F.col("v").alias("hi"), F.least("u", "m").alias("lo")
         )
-        after = space.save(small, "links")
-        mark = after.agg(
+        lowest = other_side(large.groupBy("hi").agg(F.min("lo").alias("m")))
+        rest = large.join(lowest, "hi").where("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+        pairs = space.save(rest.union(lowest.select("hi", "m")).distinct(), "links")
+        mark = pairs.agg(
             F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))
         ).first()
-        space.drop(pairs, least, large, lowest)
-        pairs = after
+        space.drop(*stored)
         if mark == before:
             break
         before = mark
