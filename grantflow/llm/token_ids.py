@@ -8,7 +8,6 @@ a piece that the rule doesn't cover sends the whole text to the tokenizer.
 from __future__ import annotations
 
 import functools
-import unicodedata
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -34,6 +33,7 @@ class PieceEncoder(dict):
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
         self._letters = _byte_letters()
+        self._tails: dict[str, bytes] = {}
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self.ids = self._tokenizer.get_vocab_size()
         self._spaces = bool(self._plain(" "))
@@ -48,25 +48,35 @@ class PieceEncoder(dict):
     def _word(self, word: str, space: str) -> bytes:
         """Ids of a word of Latin letters, straight from the merge rules."""
         if self._lower:
-            word = unicodedata.normalize("NFC", word.lower())
+            word = word.lower()
         shown = ((space if self._spaces else "") + word).encode().decode("latin-1")
         found = self._model.tokenize(shown.translate(self._letters))
-        return np.array([t.id for t in found], "<u4").tobytes()
+        return b"".join([t.id.to_bytes(4, "little") for t in found])
 
     def _latin(self, word: str, space: str) -> bytes:
-        if self._direct and word.isalpha() and max(word) < "ɐ" and "İ" not in word:
+        if self._direct and word.isalpha() and (word.isascii() or max(word) < "\u0130"):
             return self._word(word, space)
         return self._plain(space + word)
 
     def _ids(self, piece: str, space: str) -> bytes:
+        if piece.isalpha():
+            return self._latin(piece, space)
         if any(token in piece for token in self._special):
             return self._plain(space + piece)
         core = piece.rstrip(_PUNCTUATION)
         if core and core != piece and core[-1].isalpha():
-            tail = piece[len(core):]
-            return self._latin(core, space) + self._plain(tail)
+            head = self[core] if space or not self._spaces else self._latin(core, space)
+            return head + self._tail(piece[len(core):])
         return self._latin(piece, space)
 
+    def _tail(self, marks: str) -> bytes:
+        """Ids of punctuation that follows a word."""
+        if marks not in self._tails:
+            if len(self._tails) >= MOST_PIECES:
+                self._tails.clear()
+            self._tails[marks] = self._plain(marks)
+        return self._tails[marks]
+
     def __missing__(self, piece: str) -> bytes | None:
         if not self._spaces:
             ids = self._ids(piece, "") if piece else b""
