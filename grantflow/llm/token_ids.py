@@ -64,7 +64,8 @@ class PieceEncoder(dict):
         if any(token in piece for token in self._special):
             return self._plain(space + piece)
         core = piece.rstrip(_PUNCTUATION)
-        if core and core != piece and core[-1].isalpha():
+        # Beyond Latin letters, lower case can end in a mark that joins the punctuation.
+        if core and core != piece and core[-1].isalpha() and core[-1] < "\u0130":
             head = self[core] if space or not self._spaces else self._latin(core, space)
             return head + self._tail(piece[len(core):])
         return self._latin(piece, space)
