@@ -95,7 +95,7 @@ def service_role_presence(snap: Snapshot) -> DataFrame:
     names = services.select(F.col("service_user_role").alias("rolname")).unionByName(
         services.select(F.col("service_assumable_role").alias("rolname"))
     )
-    present = snap.db_roles.select("rolname").join(snap.small(names.distinct()), "rolname", "left_semi")
+    present = snap.db_roles.select("rolname").distinct().join(snap.small(names.distinct()), "rolname", "left_semi")
     present = snap.small(present)
     user = present.select(F.col("rolname").alias("service_user_role"), F.lit(True).alias("_u"))
     assumable = present.select(F.col("rolname").alias("service_assumable_role"), F.lit(True).alias("_a"))

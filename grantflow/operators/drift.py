@@ -54,9 +54,8 @@ def missing_users(
     them too (see ``sync.sync_inputs``).
     """
     au = _authorized(snap, authorized)
-    has_role = snap.db_roles.select(
-        F.col("rolname").alias("assumable_username"), F.lit(True).alias("_role")
-    )
+    has_role = snap.db_roles.select(F.col("rolname").alias("assumable_username")).distinct()
+    has_role = has_role.withColumn("_role", F.lit(True))
     if user_grants is None:
         user_grants = managed_user_grants(snap, au)
     if assumable_grants is None:
@@ -151,16 +150,7 @@ def unauthorized_users(
 
 
 def usable_pattern_regexes(snap: Snapshot) -> DataFrame:
-    """The Java form of every name pattern; an unusable pattern fails the job.
-
-    Patterns are configuration, so their number is checked against
-    ``settings.max_name_patterns`` before they are broadcast.
-    """
-    count = snap.name_patterns.count()
-    if count > snap.settings.max_name_patterns:
-        raise ValueError(
-            f"{count} name patterns exceed the limit of {snap.settings.max_name_patterns}"
-        )
+    """The Java form of every name pattern; an unusable pattern fails the job."""
     checked = checked_patterns(snap.name_patterns)
     return checked.select(
         F.when(F.col("reason").isNull(), F.col("java_regex"))
@@ -173,11 +163,15 @@ def usable_pattern_regexes(snap: Snapshot) -> DataFrame:
 
 
 def mapped_roles(snap: Snapshot) -> DataFrame:
-    """Catalog roles whose name matches at least one pattern (unanchored, case-sensitive)."""
-    regexes = F.broadcast(usable_pattern_regexes(snap))
-    return snap.db_roles.select("rolname").join(
-        regexes, F.expr("regexp_like(rolname, regex)"), "left_semi"
+    """Catalog role names that match at least one pattern (unanchored, case-sensitive).
+
+    The patterns are joined into one alternation, so each name is tested once.
+    """
+    either = usable_pattern_regexes(snap).distinct().agg(
+        F.array_join(F.collect_list(F.concat(F.lit("(?:"), "regex", F.lit(")"))), "|").alias("regex")
     )
+    names = snap.db_roles.select("rolname").distinct()
+    return names.where(F.regexp_like("rolname", F.nullif(either.scalar(), F.lit(""))))
 
 
 def unused_mapped_users(snap: Snapshot, entitlements: DataFrame | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantflow.functions.json_fields import as_text, parse_fields, variant_type
+from grantflow.functions.json_fields import as_text, object_keys, parse_fields, variant_type
 from grantflow.functions.names import role_base
 from grantflow.operators.catalog import service_role_presence
 from grantflow.sources.tables import Snapshot
@@ -139,7 +139,7 @@ def validate_config(snap: Snapshot) -> DataFrame:
     """
     s = snap.settings
     doc = F.col("property_value_json")
-    keys = F.json_object_keys(doc)
+    keys = object_keys(doc)
     fields = parse_fields(doc, _DEFAULT_KEYS)
     missing = F.lit(False)
     for key in s.required_keys:

@@ -209,7 +209,8 @@ def account_endpoint_access(snap: Snapshot) -> DataFrame:
         .select("service_id", "service_endpoint_uri", "assumable_username", "service_user_role", "service_assumable_role")
         .distinct()
     )
-    has_role = snap.db_roles.select(F.col("rolname").alias("assumable_username"), F.lit(True).alias("_role"))
+    has_role = snap.db_roles.select(F.col("rolname").alias("assumable_username")).distinct()
+    has_role = has_role.withColumn("_role", F.lit(True))
     ug = managed_user_grants(snap).withColumn("_ug", F.lit(True))
     ag = managed_assumable_grants(snap).withColumn("_ag", F.lit(True))
     return (

@@ -71,7 +71,7 @@ def label_requests(requests: DataFrame, uris: DataFrame, pairs: DataFrame) -> Da
 def audit_requests(snap: Snapshot) -> DataFrame:
     """One verdict per distinct request_id (redelivered copies are identical)."""
     uris, pairs = entitled_endpoints(snap, store=True)
-    reqs = snap.api_requests.select("request_id", "audience", "username").dropDuplicates(["request_id"])
+    reqs = snap.api_requests.select("request_id", "audience", "username").distinct()
     return label_requests(reqs, uris, pairs).select("request_id", "verdict")
 
 
@@ -191,13 +191,15 @@ def revoke_impact(snap: Snapshot) -> DataFrame:
         .distinct(),
         "service_endpoints",
     )
+    revoked = revokes.select(F.col("assumable_username").alias("username")).distinct()
     usage = (
-        snap.api_requests.where(F.col("audience").isNotNull() & F.col("username").isNotNull())
+        snap.api_requests.where(F.col("audience").isNotNull())
+        .join(revoked, "username", "left_semi")
         .groupBy("audience", "username")
         .agg(F.count_distinct("request_id").alias("n"), F.max("ts").alias("last_ts"))
         .select("audience", F.col("username").alias("assumable_username"), "n", "last_ts")
     )
-    per_endpoint = revokes.join(endpoints, "service_user_role").join(
+    per_endpoint = revokes.join(endpoints, "service_user_role", "left").join(
         usage, ["audience", "assumable_username"], "left"
     )
     return per_endpoint.groupBy("assumable_username", "service_user_role").agg(

@@ -8,14 +8,14 @@ belong together are published as one version of a store (see
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantflow.operators import provision, requests, rules, sync
-from grantflow.session import new_run_dir, output_root
-from grantflow.sources.store import publish, read_published
+from grantflow.plans import batch
+from grantflow.session import input_run_dir, new_run_dir
+from grantflow.sources.store import new_version, publish, read_published
 from grantflow.sources.tables import (
     SNAPSHOT_TABLES,
     Snapshot,
@@ -58,11 +58,6 @@ def sync_convergence_check(spark: SparkSession, base: str) -> DataFrame:
     return sync.sync_convergence_check(snap, applied, stored=True)
 
 
-def _snapshot_key(base: str) -> str:
-    """A stable folder name for outputs derived from one snapshot folder."""
-    return hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16]
-
-
 def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -90,7 +85,7 @@ def write_reconciliation(snap: Snapshot, out: str) -> DataFrame:
 
 def reconcile_run(spark: SparkSession, base: str) -> DataFrame:
     """The scheduled reconciliation: write one snapshot's change set and report per step."""
-    out = f"{output_root(spark)}/reconcile/{_snapshot_key(base)}"
+    out = input_run_dir(spark, "reconcile", base)
     return write_reconciliation(load_snapshot(spark, base), out)
 
 
@@ -104,7 +99,7 @@ def write_provisioning(snap: Snapshot, out: str) -> DataFrame:
 
 def provisioning_run(spark: SparkSession, base: str) -> DataFrame:
     """Bulk provisioning: write accepted services' changes and report requests per status."""
-    out = f"{output_root(spark)}/provisioning/{_snapshot_key(base)}"
+    out = input_run_dir(spark, "provisioning", base)
     return write_provisioning(load_snapshot(spark, base), out)
 
 
@@ -113,7 +108,7 @@ DRIFT_VIEWS = ("authorized_users", "missing_users", "unauthorized_users", "unuse
 
 def publish_drift_views(snap: Snapshot) -> DataFrame:
     """Register the four drift relations as temporary views and report their sizes."""
-    inputs = sync.sync_inputs(snap)
+    inputs = sync.sync_inputs(snap, checkpoint=True)
     relations = {
         "authorized_users": inputs.authorized,
         "missing_users": inputs.missing,
@@ -172,24 +167,36 @@ def write_request_verdicts(snap: Snapshot, out: str) -> DataFrame:
 
 
 def audit_requests(spark: SparkSession, base: str) -> DataFrame:
-    out = f"{output_root(spark)}/request-verdicts/{_snapshot_key(base)}"
+    out = input_run_dir(spark, "request-verdicts", base)
     return write_request_verdicts(load_snapshot(spark, base), out)
 
 
-def append_properties(spark: SparkSession, properties_path: str, new_rows: DataFrame) -> int:
-    """Append new property rows to a properties dataset, each with a fresh property_id.
+def publish_registered_rules(snap: Snapshot, new_rows: DataFrame, out: str) -> DataFrame:
+    """Publish a version of the properties table with new rows appended, each with a fresh
+    property_id; returns the new rows.
 
     Ids are the current maximum plus one plus a per-row unique offset, so they never
-    collide with existing ids; the new rows are written once and then appended, so the
-    ids do not change if a task is retried. Returns the number of rows appended.
+    collide with existing ids; the new rows are stored before they are appended, so their
+    ids do not change if a task is retried.
     """
-    existing = spark.read.parquet(properties_path)
-    top = existing.agg(F.coalesce(F.max("property_id"), F.lit(0))).scalar()
-    staged_path = new_run_dir(spark, "property-append")
-    staged = new_rows.select(
+    spark = snap.spark
+    top = snap.properties.agg(F.coalesce(F.max("property_id"), F.lit(0))).scalar()
+    staged = f"{out}/_staging/{new_version()}"
+    new_rows.select(
         (top + F.lit(1) + F.monotonically_increasing_id()).alias("property_id"), *rules.PROPERTY_COLUMNS
-    )
-    staged.write.parquet(staged_path)
-    fresh = spark.read.parquet(staged_path)
-    fresh.write.mode("append").parquet(properties_path)
-    return fresh.count()
+    ).write.parquet(staged)
+    fresh = spark.read.parquet(staged)
+    publish(spark, out, {"properties": snap.properties.unionByName(fresh)})
+    return fresh.select(*rules.PROPERTY_COLUMNS)
+
+
+def register_login_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Register login rules for the departments and publish the longer properties table."""
+    out = new_run_dir(spark, "properties")
+    return publish_registered_rules(load_snapshot(spark, base), batch.register_login_rules(spark, base), out)
+
+
+def register_device_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Register device rules for the example collections and publish the properties table."""
+    out = new_run_dir(spark, "properties")
+    return publish_registered_rules(load_snapshot(spark, base), batch.register_device_rules(spark, base), out)

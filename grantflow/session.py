@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,3 +54,9 @@ def output_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, kind: str) -> str:
     """A fresh folder for one run of a job, never reused."""
     return f"{output_root(spark)}/{kind}/{uuid.uuid4().hex}"
+
+
+def input_run_dir(spark: SparkSession, kind: str, base: str) -> str:
+    """The folder of a job over one snapshot folder: the same on every run, so a repeated
+    run replaces its outputs and a stopped stream resumes."""
+    return f"{output_root(spark)}/{kind}/{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:16]}"

@@ -31,8 +31,6 @@ class Settings:
     # Relations derived from the service dimension (role names, role oids) are
     # broadcast while the service table has at most this many rows.
     broadcast_service_rows: int = 200_000
-    # Name patterns are configuration; more than this many fails the job.
-    max_name_patterns: int = 10_000
 
 
 DEFAULT_SETTINGS = Settings()

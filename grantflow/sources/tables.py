@@ -104,6 +104,7 @@ def read_table_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
                 f"column {field.name} is {found[field.name].simpleString()}, "
                 f"declared {field.dataType.simpleString()}"
             )
+    problems += [f"undeclared column {name}" for name in found if name not in declared.fieldNames()]
     if problems:
         raise SchemaMismatchError(f"{name} at {path}: " + "; ".join(problems))
     return stored.select([F.col(f.name) for f in declared.fields])

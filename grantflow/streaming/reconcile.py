@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from grantflow.operators.sync import sync_change_set
 from grantflow.sources.store import MANIFEST_SCHEMA, publish, version_path
 from grantflow.sources.tables import Snapshot, load_snapshot
-from grantflow.session import new_run_dir
+from grantflow.session import input_run_dir
 from grantflow.streaming.sources import read_table_stream
 
 RULE_KEY = ["service_id", "service_endpoint_uri", "login", "translated_login"]
@@ -160,7 +160,7 @@ def batch_change_sets(spark: SparkSession, run: ReconcileStreamRun) -> DataFrame
 def stream_reconcile(spark: SparkSession, base: str) -> DataFrame:
     """Fold the stored feed as a stream into the login rule table; return the final table."""
     snap = load_snapshot(spark, base)
-    run = ReconcileStreamRun(new_run_dir(spark, "stream-reconcile"))
+    run = ReconcileStreamRun(input_run_dir(spark, "stream-reconcile", base))
     run_reconcile_stream(snap, base, run)
     return final_rules(snap, run)
 
@@ -168,6 +168,6 @@ def stream_reconcile(spark: SparkSession, base: str) -> DataFrame:
 def stream_batch_change_sets(spark: SparkSession, base: str) -> DataFrame:
     """The change set emitted for each micro-batch of the folded feed."""
     snap = load_snapshot(spark, base)
-    run = ReconcileStreamRun(new_run_dir(spark, "stream-reconcile"))
+    run = ReconcileStreamRun(input_run_dir(spark, "stream-reconcile", base))
     run_reconcile_stream(snap, base, run)
     return batch_change_sets(spark, run)

@@ -1,39 +1,32 @@
 """The API request log read as a stream: verdict counts and hourly volumes.
 
-Redelivered copies are dropped with ``dropDuplicatesWithinWatermark`` on request_id and
-late rows are admitted up to the watermark delay (default one day, well above the six
-hours of lateness the log shows), so state stays bounded while every late row within
-the delay counts. Aggregates run in update mode; each micro-batch writes its updated
-rows under its batch id by overwrite, and the result is the last value per key, so a
-replayed batch changes nothing and a restart resumes from the checkpoint.
+Each micro-batch is labelled without state and written under its batch id by overwrite, so
+a replayed batch changes nothing and a restart resumes from the checkpoint. Results count
+distinct request ids over what is written: redelivered copies count once and late rows
+like any other, however late they arrive.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantflow.operators.requests import entitled_endpoints, label_requests
-from grantflow.session import new_run_dir
+from grantflow.session import input_run_dir
 from grantflow.sources.tables import Snapshot, load_snapshot
 from grantflow.streaming.sources import read_table_stream
 
-DEFAULT_LATENESS = "1 day"
-
-
-def _deduplicated(requests: DataFrame, lateness: str) -> DataFrame:
-    return requests.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["request_id"])
 
+def _written_batches(stream: DataFrame, out: str, per_batch: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write each micro-batch's rows under its batch id and return all that are written."""
 
-def _run_keyed(agg: DataFrame, out: str, name: str) -> None:
     def write(df: DataFrame, batch_id: int) -> None:
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{out}/{name}/batch_id={batch_id}"
-        )
+        per_batch(df).write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
 
     query = (
-        agg.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{out}/_checkpoint_{name}")
+        stream.writeStream.option("checkpointLocation", f"{out}/_checkpoint")
         .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
@@ -41,54 +34,48 @@ def _run_keyed(agg: DataFrame, out: str, name: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def _latest_per_key(spark: SparkSession, out: str, name: str, keys: list[str]) -> DataFrame:
-    """The row of each key from the last batch that updated it (a partial aggregate,
-    so a key updated by every batch is combined map-side rather than sorted whole)."""
-    rows = spark.read.option("basePath", f"{out}/{name}").parquet(f"{out}/{name}/batch_id=*")
-    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v")).select(*keys, "_v.*")
+    return stream.sparkSession.read.option("basePath", f"{out}/rows").parquet(f"{out}/rows/batch_id=*")
 
 
 def run_request_audit_stream(
-    snap: Snapshot, log_base: str, out: str, lateness: str = DEFAULT_LATENESS,
-    max_files_per_trigger: int | None = None,
+    snap: Snapshot, log_base: str, out: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream the request log, label each request, and count per (audience, verdict)."""
     uris, pairs = entitled_endpoints(snap, store=True)
     stream = read_table_stream(snap.spark, log_base, "api_requests", max_files_per_trigger)
-    labelled = label_requests(_deduplicated(stream, lateness), uris, pairs)
-    agg = labelled.groupBy("audience", "verdict").agg(F.count(F.lit(1)).alias("requests"))
-    _run_keyed(agg, out, "verdict_counts")
-    return _latest_per_key(snap.spark, out, "verdict_counts", ["audience", "verdict"]).select(
-        "audience", "verdict", "requests"
+    rows = _written_batches(
+        stream.select("request_id", "audience", "username"),
+        f"{out}/verdicts",
+        lambda df: label_requests(df.distinct(), uris, pairs).select("request_id", "audience", "verdict"),
+    )
+    return (
+        rows.select("request_id", "audience", "verdict").distinct()
+        .groupBy("audience", "verdict").agg(F.count(F.lit(1)).alias("requests"))
     )
 
 
 def run_request_volume_stream(
-    snap: Snapshot, log_base: str, out: str, lateness: str = DEFAULT_LATENESS,
-    max_files_per_trigger: int | None = None,
+    snap: Snapshot, log_base: str, out: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the request log and count requests per audience and UTC hour of event time."""
+    """Stream the request log and count requests per audience and UTC hour of event time;
+    requests without a time belong to no hour."""
     stream = read_table_stream(snap.spark, log_base, "api_requests", max_files_per_trigger)
-    agg = (
-        _deduplicated(stream, lateness)
-        .groupBy("audience", F.window("ts", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("requests"))
-        .select("audience", F.col("w.start").alias("window_start"), "requests")
+    rows = _written_batches(
+        stream.where(F.col("ts").isNotNull()).select(
+            "request_id", "audience", F.date_trunc("hour", "ts").alias("window_start")
+        ),
+        f"{out}/hours",
+        lambda df: df.distinct(),
     )
-    _run_keyed(agg, out, "hourly_volume")
-    return _latest_per_key(snap.spark, out, "hourly_volume", ["audience", "window_start"]).select(
-        "audience", "window_start", "requests"
+    return (
+        rows.select("request_id", "audience", "window_start").distinct()
+        .groupBy("audience", "window_start").agg(F.count(F.lit(1)).alias("requests"))
     )
 
 
 def streaming_request_audit(spark: SparkSession, base: str) -> DataFrame:
-    snap = load_snapshot(spark, base)
-    return run_request_audit_stream(snap, base, new_run_dir(spark, "request-audit"))
+    return run_request_audit_stream(load_snapshot(spark, base), base, input_run_dir(spark, "request-audit", base))
 
 
 def request_volume_windows(spark: SparkSession, base: str) -> DataFrame:
-    snap = load_snapshot(spark, base)
-    return run_request_volume_stream(snap, base, new_run_dir(spark, "request-volume"))
+    return run_request_volume_stream(load_snapshot(spark, base), base, input_run_dir(spark, "request-volume", base))

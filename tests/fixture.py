@@ -13,10 +13,10 @@ from grantflow.settings import Settings
 from grantflow.sources.tables import Snapshot, table_schema
 
 SETTINGS = Settings(
-    user_role_suffix="_postgrest_users",
-    assumable_role_suffix="_postgrest_assumable_role",
-    settings_name="postgrest_support",
-    default_all_users_role="all_postgrest_users",
+    user_role_suffix="_gateway_users",
+    assumable_role_suffix="_gateway_assumable_role",
+    settings_name="gateway_sync",
+    default_all_users_role="all_gateway_users",
 )
 
 SERVICES = [(1, "shop-api", "network"), (2, "half-api", "network"), (3, "empty-api", "network"),
@@ -27,10 +27,10 @@ LOGIN_RULES = [(1, "/shop/v1", "ann", "p_ann"), (1, "/shop/v1", "ann", "p_ann"),
 IMPERSONATION_RULES = [(1, "/shop/v1", "ann", "p_ann"), (1, "/shop/v1", "fay", "fay_imp")]
 DEVICE_RULES = [(1, "/shop/v1", "device"), (1, "/shop/v1", "device")]
 PATTERNS = [("^p_",), ("_imp$",)]
-ROLES = [(1, "pgr_atr"), (2, "all_postgrest_users"),
-         (10, "shop_api_postgrest_users"), (11, "shop_api_postgrest_assumable_role"),
-         (20, "half_api_postgrest_users"),
-         (30, "empty_api_postgrest_users"), (31, "empty_api_postgrest_assumable_role"),
+ROLES = [(1, "pgr_atr"), (2, "all_gateway_users"),
+         (10, "shop_api_gateway_users"), (11, "shop_api_gateway_assumable_role"),
+         (20, "half_api_gateway_users"),
+         (30, "empty_api_gateway_users"), (31, "empty_api_gateway_assumable_role"),
          (100, "p_ann"), (101, "cat"), (102, "fay_imp"), (103, "p_eve"), (104, "gus"),
          (105, "p_old_imp"), (106, "hal")]
 MEMBERS = [(2, 10), (11, 1), (10, 100), (100, 11), (10, 101), (102, 11),

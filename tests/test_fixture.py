@@ -7,9 +7,9 @@ from collections import Counter
 from grantflow.operators import desired, drift, provision, sync
 from tests import fixture
 
-SHOP_U = "shop_api_postgrest_users"
-SHOP_A = "shop_api_postgrest_assumable_role"
-HALF_U = "half_api_postgrest_users"
+SHOP_U = "shop_api_gateway_users"
+SHOP_A = "shop_api_gateway_assumable_role"
+HALF_U = "half_api_gateway_users"
 
 
 def rows(df, *cols):
@@ -78,8 +78,8 @@ def test_render_and_audit(spark):
     skip = [m for m in log if m.startswith("Skipping ")]
     assert skip == [
         'Skipping {"service_id":2,"service_name":"half-api","service_endpoint_uri":"/half/v1",'
-        '"assumable_username":"p_dan","service_user_role":"half_api_postgrest_users",'
-        '"service_assumable_role":"half_api_postgrest_assumable_role","mapped_user":true,'
+        '"assumable_username":"p_dan","service_user_role":"half_api_gateway_users",'
+        '"service_assumable_role":"half_api_gateway_assumable_role","mapped_user":true,'
         '"needs_role":true,"needs_assumable_role":true,"needs_service_user_role":true,'
         '"service_user_role_exists":true,"service_assumable_role_exists":false}'
     ]
@@ -116,7 +116,7 @@ def test_null_service_name_gives_bare_suffixes(spark):
     snap = fixture.snapshot(spark, services=[(1, None, "network")])
     r = desired.service_role_names(snap).collect()[0]
     assert (r["service_user_role"], r["service_assumable_role"]) == (
-        "_postgrest_users", "_postgrest_assumable_role")
+        "_gateway_users", "_gateway_assumable_role")
 
 
 def test_posix_bracket_class(spark):
@@ -145,18 +145,18 @@ def test_provision_statuses_and_changes(spark):
     })
     changes = provision.provision_changes(snap, checks)
     assert rows(changes, "step", "action", "target", "grantee") == Counter({
-        (1, "CREATE_ROLE", "new_api_postgrest_users", None): 1,
-        (2, "CREATE_ROLE_NOINHERIT", "new_api_postgrest_assumable_role", None): 1,
-        (3, "GRANT", "all_postgrest_users", "new_api_postgrest_users"): 1,
-        (4, "GRANT_USAGE", "new_api_v1", "new_api_postgrest_users"): 1,
-        (5, "GRANT", "new_api_postgrest_assumable_role", "pgr_atr"): 1,
+        (1, "CREATE_ROLE", "new_api_gateway_users", None): 1,
+        (2, "CREATE_ROLE_NOINHERIT", "new_api_gateway_assumable_role", None): 1,
+        (3, "GRANT", "all_gateway_users", "new_api_gateway_users"): 1,
+        (4, "GRANT_USAGE", "new_api_v1", "new_api_gateway_users"): 1,
+        (5, "GRANT", "new_api_gateway_assumable_role", "pgr_atr"): 1,
     })
 
 
 def _properties(spark, docs):
     return fixture.frame(
         spark, "properties",
-        [(i, "Defaults", "postgrest_support", None, None, None, d) for i, d in enumerate(docs, start=1)],
+        [(i, "Defaults", "gateway_sync", None, None, None, d) for i, d in enumerate(docs, start=1)],
     )
 
 
@@ -184,8 +184,8 @@ def test_validate_config(spark):
 def test_config_defaults_fallbacks(spark):
     base = fixture.snapshot(spark)
     none = provision.config_defaults(base).collect()
-    assert [tuple(r) for r in none] == [("pgr_atr", "all_postgrest_users")]
+    assert [tuple(r) for r in none] == [("pgr_atr", "all_gateway_users")]
     snap = base.replace(properties=_properties(spark, ['{"default_authenticator":"gw","default_authenticator":"gw2"}']))
-    assert [tuple(r) for r in provision.config_defaults(snap).collect()] == [("gw2", "all_postgrest_users")]
+    assert [tuple(r) for r in provision.config_defaults(snap).collect()] == [("gw2", "all_gateway_users")]
     snap = base.replace(properties=_properties(spark, ['{"default_all_users_role":7,"default_authenticator":null}']))
     assert [tuple(r) for r in provision.config_defaults(snap).collect()] == [("pgr_atr", "7")]

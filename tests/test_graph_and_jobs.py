@@ -14,6 +14,7 @@ from grantflow.functions.posix_regex import translate
 from grantflow.operators import desired, drift, reports, requests, rules, sync
 from grantflow.operators.graph import shortest_paths
 from grantflow.plans import runs
+from grantflow.sources.store import read_published
 from grantflow.sources.tables import SchemaMismatchError, Snapshot, load_snapshot, read_table_checked
 from tests import fixture
 from tests.compare import duckdb_rows
@@ -149,22 +150,21 @@ def _copy_tables(data_root: str, folder: str) -> str:
 
 
 def test_register_rules_append_with_fresh_ids_and_rerun_adds_nothing(spark, data_root):
-    base = _copy_tables(data_root, "sf0.001")
-    props = os.path.join(base, "properties.parquet")
-    rule = '{"method":"negotiate","prefix":"p_","max_token_lifetime":43200}'
-    new = rules.register_login_rules(load_snapshot(spark, base), "department", 1, rule)
-    expected = new.count()
-    assert expected > 0
-    before = spark.read.parquet(props).agg(F.max("property_id")).first()[0]
-    assert runs.append_properties(spark, props, new) == expected
-    stored = spark.read.parquet(props)
-    assert stored.select("property_id").distinct().count() == stored.count()
-    assert stored.where(F.col("property_id") > before).count() == expected
-    assert rules.register_login_rules(load_snapshot(spark, base), "department", 1, rule).count() == 0
-    devices = rules.register_device_rules(load_snapshot(spark, base), list(range(1, 21)), 1, '{"role":"r"}')
-    n_devices = devices.count()
-    assert runs.append_properties(spark, props, devices) == n_devices
-    assert rules.register_device_rules(load_snapshot(spark, base), list(range(1, 21)), 1, '{"role":"r"}').count() == 0
+    snap = load_snapshot(spark, os.path.join(data_root, "sf0.001"))
+    before = snap.properties.agg(F.max("property_id")).first()[0]
+    for register, kind, choice, rule in (
+        (rules.register_login_rules, "login", "department", '{"method":"negotiate","prefix":"p_"}'),
+        (rules.register_device_rules, "device", list(range(1, 21)), '{"role":"r"}'),
+    ):
+        new = register(snap, choice, 1, rule)
+        expected = new.count()
+        out = tempfile.mkdtemp(prefix=f"grantflow-{kind}-")
+        assert runs.publish_registered_rules(snap, new, out).count() == expected
+        stored = read_published(spark, out, "properties")
+        assert stored.where(F.col("property_id") > before).count() == expected
+        assert stored.count() == snap.properties.count() + expected
+        assert stored.select("property_id").distinct().count() == stored.count()
+        assert register(snap.replace(properties=stored), choice, 1, rule).count() == 0
 
 
 def test_snapshot_ingest_counts_and_schema_check(spark, data_root):
@@ -180,6 +180,11 @@ def test_snapshot_ingest_counts_and_schema_check(spark, data_root):
         .write.parquet(bad_services)
     with pytest.raises(SchemaMismatchError):
         read_table_checked(spark, bad_services, "services")
+    wide = os.path.join(bad, "services_wide")
+    spark.createDataFrame([(1, "x", "y", 2)], "service_id long, service_name string, service_type string, more int") \
+        .write.parquet(wide)
+    with pytest.raises(SchemaMismatchError, match="undeclared column more"):
+        read_table_checked(spark, wide, "services")
 
 
 def test_reconcile_run_is_repeatable(spark, data_root):

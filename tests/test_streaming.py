@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from grantflow.operators import requests as batch_requests
@@ -30,17 +31,14 @@ def _split_copy(spark, src_base: str, name: str, parts: int) -> str:
     return dest
 
 
-def _arrival_split_copy(spark, src_base: str, name: str, parts: int) -> str:
-    """Copy a log into ``parts`` files of consecutive id ranges, written in arrival order."""
+def _stored_split_copy(src_base: str, name: str, parts: int) -> str:
+    """Copy a log into ``parts`` files that keep its stored order, late rows included."""
     dest = tempfile.mkdtemp(prefix="grantflow-log-")
-    df = spark.read.schema(table_schema(name)).parquet(os.path.join(src_base, f"{name}.parquet"))
-    key = df.columns[0]
-    lo, hi = df.agg(F.min(key), F.max(key)).first()
-    bucketed = df.withColumn("_p", F.floor((F.col(key) - lo) * parts / (hi - lo + 1)))
+    table = pq.read_table(os.path.join(src_base, f"{name}.parquet"))
+    size = -(-table.num_rows // parts)
+    os.makedirs(os.path.join(dest, f"{name}.parquet"))
     for p in range(parts):
-        bucketed.where(F.col("_p") == p).drop("_p").coalesce(1).write.mode("append").parquet(
-            os.path.join(dest, f"{name}.parquet")
-        )
+        pq.write_table(table.slice(p * size, size), os.path.join(dest, f"{name}.parquet", f"part-{p}.parquet"))
     return dest
 
 
@@ -92,7 +90,7 @@ def test_late_older_add_never_restores_a_removal(spark):
 def test_request_streams_equal_batch_counts(spark, data_root):
     base = os.path.join(data_root, "odd")
     snap = load_snapshot(spark, base)
-    log_base = _arrival_split_copy(spark, base, "api_requests", 3)
+    log_base = _stored_split_copy(base, "api_requests", 3)
     out = tempfile.mkdtemp(prefix="grantflow-req-")
     audit = stream_requests.run_request_audit_stream(snap, log_base, out, max_files_per_trigger=1)
     expected = (
@@ -102,6 +100,9 @@ def test_request_streams_equal_batch_counts(spark, data_root):
         .agg(F.count(F.lit(1)).alias("requests"))
     )
     assert _rows(audit) == _rows(expected.select("audience", "verdict", "requests"))
+    assert audit.agg(F.sum("requests")).first()[0] == snap.api_requests.select("request_id").distinct().count()
+    again = stream_requests.run_request_audit_stream(snap, log_base, out, max_files_per_trigger=1)
+    assert _rows(again) == _rows(audit)  # a restart finds nothing new
     volume = stream_requests.run_request_volume_stream(snap, log_base, out, max_files_per_trigger=1)
     expected_volume = (
         snap.api_requests.dropDuplicates(["request_id"])
