@@ -32,7 +32,8 @@ def test_very_many_patterns(spark):
 
 def test_only_whole_json_objects_count(spark):
     docs = {
-        '{"method":"x"}': True, ' {"a":{"b":[1,"}"]}} ': True, "{}": True,
+        '{"method":"x"}': True, ' {"a":{"b":[1,"}"]}} ': True, "{}": True, '{"a":1,"a":2}': True,
+        '{"a":1},"x":{"b":2}': False,
         "{'method':'x'}": False, '{"method":"x"} junk': False, '{"method":"x"}{"a":1}': False,
         '{"a":1},{"b":2}': False, '{"a":1': False, "[1]": False, '"text"': False, "": False, None: False,
     }
