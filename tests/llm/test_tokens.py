@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 from collections import defaultdict
 
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 from grantflow.llm.packing import WINDOW, pack
 from grantflow.llm.tables import Workspace
 from grantflow.llm.token_files import read_token_files, write_token_files
-from grantflow.llm.token_ids import PieceEncoder
+from grantflow.llm.token_ids import encoder
 from grantflow.llm.word_aligned import pack_words, unpack_words
 
 # Made-up texts with runs of white space, marks, other scripts and special tokens.
@@ -28,6 +29,11 @@ def path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@functools.cache
+def tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_file(path(name))
+
+
 @given(st.lists(st.integers(0, 2**60 - 1) | st.integers(0, 3) | st.just(0), max_size=600))
 @settings(max_examples=60, deadline=None)
 def test_word_aligned_round_trip(values):
@@ -39,17 +45,12 @@ def test_word_aligned_round_trip(values):
 @given(st.text(alphabet=st.sampled_from("aAbéßİσ1 .,'!s\n\t <|>"), max_size=40))
 @settings(max_examples=300, deadline=None)
 def test_pieces_give_the_ids_of_the_whole_text(name, text):
-    encoder = ENCODERS.setdefault(name, PieceEncoder(path(name)))
-    whole = encoder._tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole
-
-
-ENCODERS: dict[str, PieceEncoder] = {}
+    whole = tokenizer(name).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder(path(name)).encode(text), "<u4").tolist() == whole
 
 
 def expected(name: str, end: int) -> list[list[int]]:
-    tokenizer = Tokenizer.from_file(path(name))
-    return [tokenizer.encode(t or "", add_special_tokens=False).ids + [end] for t in TEXTS]
+    return [tokenizer(name).encode(t or "", add_special_tokens=False).ids + [end] for t in TEXTS]
 
 
 def test_token_files_round_trip(spark):
