@@ -1,11 +1,11 @@
 """License notices in documents, by min-hash bands over text windows.
 
-Documents are cut into overlapping windows of eight words, notices into all their windows.
+Documents are cut into overlapping windows of six words, notices into all their windows.
 Each band keeps the smallest of a window's three-word shingle hashes under its own order,
 so two windows share a band with the probability of their Jaccard similarity. A notice of
-at least eleven words has a window in common with any text that holds it; a five-word
-notice shares half of the shingles of the window around it, and one of eight bands with a
-probability of 0.996. Shingle containment near the window then decides.
+at least seven words has a window in common with any text that holds it; a five-word
+notice shares three of the four shingles of a window around it, and one of seven bands
+with a probability of 0.9999. Shingle containment near the window then decides.
 
 Result: one row for each document and license with at least ``CONTAINMENT`` of the notice's
 shingles. Case, punctuation and white space don't count; null and empty texts hold no
@@ -35,11 +35,11 @@ NOTICES = [
 ]
 
 SHINGLE = 3
-WINDOW = 6  # shingles in a window: eight words
-STRIDE = 4
+WINDOW = 4  # shingles in a window: six words
+STRIDE = 2
 CONTAINMENT = 0.8
 # Each band orders hashes by their distance (exclusive or) from its own number.
-BANDS = [hash_ * 0x1F3D5B79A2C4E687 % (1 << 63) for hash_ in range(1, 9)]
+BANDS = [hash_ * 0x1F3D5B79A2C4E687 % (1 << 63) for hash_ in range(1, 8)]
 
 
 def _shingled(df: DataFrame) -> DataFrame:
