@@ -32,18 +32,41 @@ def shortest_paths(edges: DataFrame, src: str = "src", dst: str = "dst") -> Data
     frontier = e
     depth = 1
     while True:
+        depth += 1
         step = (
             frontier.alias("f")
             .join(e.alias("e"), F.col("f.dst") == F.col("e.src"))
-            .select(F.col("f.src").alias("src"), F.col("e.dst").alias("dst"))
-            .distinct()
+            .select(F.col("f.src").alias("src"), F.col("e.dst").alias("dst"), F.lit(depth).alias("depth"))
+        )
+        # One aggregation over all pairs so far finds the new ones, however deep the search.
+        new = (
+            reduce(DataFrame.unionByName, levels, step)
+            .groupBy("src", "dst").agg(F.min("depth").alias("depth"))
+            .where(F.col("depth") == depth)
+            .select("src", "dst")
+            .checkpoint()
         )
-        for known in levels:
-            step = step.join(known.select("src", "dst"), ["src", "dst"], "left_anti")
-        depth += 1
-        new = step.checkpoint()
         if new.isEmpty():
             break
         levels.append(new.withColumn("depth", F.lit(depth)))
         frontier = new
     return reduce(DataFrame.unionByName, levels).withColumn("depth", F.col("depth").cast("int"))
+
+
+def edges_between_cycles(edges: DataFrame) -> DataFrame:
+    """The edges ``(src, dst)`` that can lie on a cycle: nodes without an edge in or without
+    one out are removed until every node left has both."""
+    edges = edges.distinct().checkpoint()
+    left = edges.count()
+    while left:
+        before = left
+        edges = (
+            edges.join(edges.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
+            .join(edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
+            .select("src", "dst")
+            .checkpoint()
+        )
+        left = edges.count()
+        if left == before:
+            break
+    return edges

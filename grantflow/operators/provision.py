@@ -15,12 +15,12 @@ stops the others:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantflow.functions.json_fields import as_text, object_keys, parse_fields, variant_type
 from grantflow.functions.names import role_base
-from grantflow.operators.catalog import service_role_presence
+from grantflow.operators.catalog import membership_edges, service_role_presence
 from grantflow.sources.tables import Snapshot
 
 _DEFAULT_KEYS = ["default_authenticator", "default_all_users_role"]
@@ -94,6 +94,15 @@ def provision_checks(snap: Snapshot, requests: DataFrame | None = None) -> DataF
     return r.select("service_id", "schema_name", status.alias("status"))
 
 
+def change(step: int, action: str, target: Column, grantee: Column) -> Column:
+    return F.struct(
+        F.lit(step).cast("int").alias("step"),
+        F.lit(action).alias("action"),
+        target.alias("target"),
+        grantee.alias("grantee"),
+    )
+
+
 def provision_changes(snap: Snapshot, checks: DataFrame | None = None) -> DataFrame:
     """Five ordered changes per accepted request (status 'ok')."""
     c = checks if checks is not None else provision_checks(snap)
@@ -103,15 +112,6 @@ def provision_changes(snap: Snapshot, checks: DataFrame | None = None) -> DataFr
     all_users = defaults.select("default_all_users_role").scalar()
     u, a = F.col("service_user_role"), F.col("service_assumable_role")
     none = F.lit(None).cast("string")
-
-    def change(step: int, action: str, target, grantee):
-        return F.struct(
-            F.lit(step).cast("int").alias("step"),
-            F.lit(action).alias("action"),
-            target.alias("target"),
-            grantee.alias("grantee"),
-        )
-
     return (
         c.where(F.col("status") == "ok")
         .join(roles, "service_id")
@@ -130,6 +130,40 @@ def provision_changes(snap: Snapshot, checks: DataFrame | None = None) -> DataFr
     )
 
 
+def _marked_lacking(needed: DataFrame, column: str, there: DataFrame, mark: str) -> DataFrame:
+    """Add ``mark``: whether the column's value is missing from the distinct names ``there``."""
+    found = there.toDF(column).withColumn(mark, F.lit(True))
+    return needed.join(found, column, "left").withColumn(mark, F.col(mark).isNull())
+
+
+def completing_changes(snap: Snapshot, authorized: DataFrame) -> DataFrame:
+    """The changes that complete the own roles and grants of the services in
+    ``authorized``, whatever part of them exists: the steps of ``provision_changes``, each
+    only where the catalog lacks its result, schema usage only for new user roles."""
+    defaults = config_defaults(snap).first()
+    authenticator, all_users = map(F.lit, defaults)
+    u, a = F.col("service_user_role"), F.col("service_assumable_role")
+    roles, edges = snap.db_roles.select("rolname").distinct(), membership_edges(snap)
+
+    needed = authorized.select("service_user_role", "service_assumable_role").distinct()
+    needed = _marked_lacking(needed, "service_user_role", roles, "no_user_role")
+    needed = _marked_lacking(needed, "service_assumable_role", roles, "no_assumable_role")
+    privileged = edges.where(F.col("role_name") == all_users).select("member_name")
+    needed = _marked_lacking(needed, "service_user_role", privileged, "no_privileges")
+    reachable = edges.where(F.col("member_name") == authenticator).select("role_name")
+    needed = _marked_lacking(needed, "service_assumable_role", reachable, "no_gateway")
+    schema = F.concat(F.left(u, F.length(u) - len(snap.settings.user_role_suffix)), F.lit("_v1"))
+    none = F.lit(None).cast("string")
+    steps = F.array(
+        F.when(F.col("no_user_role"), change(1, "CREATE_ROLE", u, none)),
+        F.when(F.col("no_assumable_role"), change(2, "CREATE_ROLE_NOINHERIT", a, none)),
+        F.when(F.col("no_privileges"), change(3, "GRANT", all_users, u)),
+        F.when(F.col("no_user_role"), change(4, "GRANT_USAGE", schema, u)),
+        F.when(F.col("no_gateway"), change(5, "GRANT", a, authenticator)),
+    )
+    return needed.select(F.inline(F.filter(steps, lambda c: c.isNotNull())))
+
+
 def validate_config(snap: Snapshot) -> DataFrame:
     """Check every settings document (any property_type) against the config schema.
 

@@ -222,28 +222,23 @@ def feed_duplicate_report(snap: Snapshot) -> DataFrame:
 def late_change_report(snap: Snapshot, rows_per_bucket: int = 1_000_000, min_buckets: int = 64) -> DataFrame:
     """Changes whose ts is earlier than the greatest ts of any change with a smaller id.
 
-    The running maximum over arrival order is computed without a global window: ids are
-    cut into contiguous ranges, each range's maximum is combined into a prefix maximum
-    over the ranges, and a window inside each range finishes it. Ids are unique after
-    de-duplication, so a range of ``width`` ids holds at most ``width`` changes; the
-    number of ranges grows with the feed so that a range stays near ``rows_per_bucket``
-    rows when ids are dense (ids clustered in a few narrow spans put more rows in one
-    range). Only non-empty ranges are combined, one row each.
+    The running maximum over arrival order is computed without a global window: Spark
+    cuts the ids into contiguous ranges of about equal numbers of changes, each range's
+    maximum is combined into a prefix maximum over the ranges, and a window inside each
+    range finishes it. The number of ranges grows with the feed. The ranges are stored,
+    since a repeated task could cut them elsewhere.
     """
     changes = (
         snap.entitlement_changes.where(F.col("ts").isNotNull())
         .select("change_id", "ts")
         .dropDuplicates(["change_id"])
     )
-    bounds = changes.agg(
-        F.min("change_id").alias("lo"), F.max("change_id").alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    if bounds["n"] == 0:
-        return changes.select("change_id", "ts", F.lit(None).cast("bigint").alias("lateness_us")).where(F.lit(False))
-    lo, hi = bounds["lo"], bounds["hi"]
-    buckets = max(min_buckets, -(-bounds["n"] // rows_per_bucket))
-    width = (hi - lo) // buckets + 1
-    bucketed = changes.withColumn("_b", F.floor((F.col("change_id") - F.lit(lo)) / F.lit(width)).cast("long"))
+    buckets = max(min_buckets, -(-changes.count() // rows_per_bucket))
+    bucketed = (
+        changes.repartitionByRange(buckets, "change_id")
+        .withColumn("_b", F.spark_partition_id())
+        .checkpoint()
+    )
     per_bucket = bucketed.groupBy("_b").agg(F.max("ts").alias("_bmax"))
     prefix = per_bucket.select(
         "_b",

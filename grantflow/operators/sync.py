@@ -246,7 +246,7 @@ def apply_change_set(
     """
     cs = changes if changes is not None else sync_change_set(snap).checkpoint()
     e0 = edges if edges is not None else membership_edges(snap)
-    created = cs.where(F.col("action") == "CREATE_ROLE").select(F.col("target").alias("rolname"))
+    created = cs.where(F.col("action").isin("CREATE_ROLE", "CREATE_ROLE_NOINHERIT")).select(F.col("target").alias("rolname"))
     dropped = cs.where(F.col("action") == "DROP_ROLE").select(F.col("target").alias("rolname"))
     granted = cs.where(F.col("action") == "GRANT").select(
         F.col("target").alias("role_name"), F.col("grantee").alias("member_name")
@@ -303,6 +303,45 @@ def sync_convergence_check(
     return sync_change_set(catalog_snapshot(snap, after))
 
 
+def undo_changes(snap: Snapshot, applied: AppliedCatalog | None = None) -> DataFrame:
+    """The changes that turn the catalog after a sync back into the one before it.
+
+    Steps: 1 create lost roles, 2 grant lost edges (``admin_option`` says whether any grant
+    behind the edge had it; NULL in the other steps), 3 revoke new edges, 4 drop new roles.
+    Both catalogs are compared in one shuffle.
+    """
+    after = (applied if applied is not None else apply_change_set(snap)).tagged()
+    names = snap.db_roles
+    edges = (
+        snap.role_members.select("roleid", "member", "admin_option")
+        .join(names.select(F.col("oid").alias("roleid"), F.col("rolname").alias("role_name")), "roleid")
+        .join(names.select(F.col("oid").alias("member"), F.col("rolname").alias("member_name")), "member")
+        .select(F.lit("edge").alias("kind"), "role_name", "member_name", "admin_option")
+    )
+    roles = names.select(F.lit("role").alias("kind"), F.col("rolname").alias("role_name"))
+    before = edges.unionByName(roles, allowMissingColumns=True).withColumn("before", F.lit(True))
+    differing = (
+        before.unionByName(after.withColumn("before", F.lit(False)), allowMissingColumns=True)
+        .groupBy("kind", "role_name", "member_name")
+        .agg(
+            F.bool_or("before").alias("before"),
+            F.bool_and("before").alias("only_before"),
+            F.coalesce(F.bool_or("admin_option"), F.lit(False)).alias("admin_option"),
+        )
+        .where(F.col("only_before") | ~F.col("before"))
+    )
+    is_role, lost = F.col("kind") == "role", F.col("before")
+    step = F.when(is_role & lost, 1).when(lost, 2).when(~is_role, 3).otherwise(4)
+    action = F.element_at(F.array(*map(F.lit, ("CREATE_ROLE", "GRANT", "REVOKE", "DROP_ROLE"))), step)
+    return differing.select(
+        step.cast("int").alias("step"),
+        action.alias("action"),
+        F.col("role_name").alias("target"),
+        F.col("member_name").alias("grantee"),
+        F.when(step == 2, F.col("admin_option")).alias("admin_option"),
+    )
+
+
 def render_statements(changes: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Each change as DDL text with quoted identifiers: (step, statement), after any
     ``keys`` columns carried over from the changes."""

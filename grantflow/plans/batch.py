@@ -6,135 +6,68 @@ documented on the operator it calls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from grantflow.operators import catalog, desired, drift, provision, reports, requests, rules, sync
-from grantflow.sources.tables import load_snapshot
-
-
-def _snap(spark: SparkSession, base: str):
-    return load_snapshot(spark, base)
-
-
-# Desired state
-
-
-def service_role_names(spark: SparkSession, base: str) -> DataFrame:
-    return desired.service_role_names(_snap(spark, base))
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame, SparkSession
 
-def login_entitlements(spark: SparkSession, base: str) -> DataFrame:
-    return desired.login_entitlements(_snap(spark, base))
+from grantflow.operators import catalog, desired, drift, history, provision, reports, requests, rules, sync
+from grantflow.sources.tables import Snapshot, load_snapshot
 
 
-def impersonation_entitlements(spark: SparkSession, base: str) -> DataFrame:
-    return desired.impersonation_entitlements(_snap(spark, base))
+def over_snapshot(operator: Callable[[Snapshot], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The query that loads a snapshot folder and applies an operator to it."""
 
+    def query(spark: SparkSession, base: str) -> DataFrame:
+        return operator(load_snapshot(spark, base))
 
-def device_entitlements(spark: SparkSession, base: str) -> DataFrame:
-    return desired.device_entitlements(_snap(spark, base))
+    query.__name__, query.__doc__ = operator.__name__, operator.__doc__
+    return query
 
 
-def authorized_users(spark: SparkSession, base: str) -> DataFrame:
-    return desired.authorized_users(_snap(spark, base))
+# Desired state
 
+service_role_names = over_snapshot(desired.service_role_names)
+login_entitlements = over_snapshot(desired.login_entitlements)
+impersonation_entitlements = over_snapshot(desired.impersonation_entitlements)
+device_entitlements = over_snapshot(desired.device_entitlements)
+authorized_users = over_snapshot(desired.authorized_users)
 
 # Actual state
 
-
-def membership_edges(spark: SparkSession, base: str) -> DataFrame:
-    return catalog.membership_edges(_snap(spark, base))
-
-
-def managed_assumable_grants(spark: SparkSession, base: str) -> DataFrame:
-    return catalog.managed_assumable_grants(_snap(spark, base))
-
-
-def managed_user_grants(spark: SparkSession, base: str) -> DataFrame:
-    return catalog.managed_user_grants(_snap(spark, base))
-
+membership_edges = over_snapshot(catalog.membership_edges)
+managed_assumable_grants = over_snapshot(catalog.managed_assumable_grants)
+managed_user_grants = over_snapshot(catalog.managed_user_grants)
 
 # Drift
 
-
-def missing_users(spark: SparkSession, base: str) -> DataFrame:
-    return drift.missing_users(_snap(spark, base))
-
-
-def excess_assumable_grants(spark: SparkSession, base: str) -> DataFrame:
-    return drift.excess_assumable_grants(_snap(spark, base))
-
-
-def excess_user_grants(spark: SparkSession, base: str) -> DataFrame:
-    return drift.excess_user_grants(_snap(spark, base))
-
-
-def unauthorized_users(spark: SparkSession, base: str) -> DataFrame:
-    return drift.unauthorized_users(_snap(spark, base))
-
-
-def mapped_roles(spark: SparkSession, base: str) -> DataFrame:
-    return drift.mapped_roles(_snap(spark, base))
-
-
-def unused_mapped_users(spark: SparkSession, base: str) -> DataFrame:
-    return drift.unused_mapped_users(_snap(spark, base))
-
+missing_users = over_snapshot(drift.missing_users)
+excess_assumable_grants = over_snapshot(drift.excess_assumable_grants)
+excess_user_grants = over_snapshot(drift.excess_user_grants)
+unauthorized_users = over_snapshot(drift.unauthorized_users)
+mapped_roles = over_snapshot(drift.mapped_roles)
+unused_mapped_users = over_snapshot(drift.unused_mapped_users)
 
 # Synchronization
 
-
-def sync_skipped(spark: SparkSession, base: str) -> DataFrame:
-    return sync.sync_skipped(_snap(spark, base))
-
-
-def sync_create_roles(spark: SparkSession, base: str) -> DataFrame:
-    return sync.sync_create_roles(_snap(spark, base))
-
-
-def sync_grants(spark: SparkSession, base: str) -> DataFrame:
-    return sync.sync_grants(_snap(spark, base))
-
-
-def sync_revokes(spark: SparkSession, base: str) -> DataFrame:
-    return sync.sync_revokes(_snap(spark, base))
-
-
-def sync_drop_roles(spark: SparkSession, base: str) -> DataFrame:
-    return sync.sync_drop_roles(_snap(spark, base))
-
-
-def sync_change_set(spark: SparkSession, base: str) -> DataFrame:
-    return sync.sync_change_set(_snap(spark, base))
+sync_skipped = over_snapshot(sync.sync_skipped)
+sync_create_roles = over_snapshot(sync.sync_create_roles)
+sync_grants = over_snapshot(sync.sync_grants)
+sync_revokes = over_snapshot(sync.sync_revokes)
+sync_drop_roles = over_snapshot(sync.sync_drop_roles)
+sync_change_set = over_snapshot(sync.sync_change_set)
+sync_audit_log = over_snapshot(sync.sync_audit_log)
 
 
 def render_statements(spark: SparkSession, base: str) -> DataFrame:
-    return sync.render_statements(sync.sync_change_set(_snap(spark, base)))
-
-
-def sync_audit_log(spark: SparkSession, base: str) -> DataFrame:
-    return sync.sync_audit_log(_snap(spark, base))
-
+    return sync.render_statements(sync.sync_change_set(load_snapshot(spark, base)))
 
 
 # Provisioning and configuration
 
-
-def config_defaults(spark: SparkSession, base: str) -> DataFrame:
-    return provision.config_defaults(_snap(spark, base))
-
-
-def provision_checks(spark: SparkSession, base: str) -> DataFrame:
-    return provision.provision_checks(_snap(spark, base))
-
-
-def provision_changes(spark: SparkSession, base: str) -> DataFrame:
-    return provision.provision_changes(_snap(spark, base))
-
-
-def validate_config(spark: SparkSession, base: str) -> DataFrame:
-    return provision.validate_config(_snap(spark, base))
-
+config_defaults = over_snapshot(provision.config_defaults)
+provision_checks = over_snapshot(provision.provision_checks)
+provision_changes = over_snapshot(provision.provision_changes)
+validate_config = over_snapshot(provision.validate_config)
 
 # Rule ingestion
 
@@ -147,137 +80,50 @@ EXAMPLE_DEVICE_RULE_JSON = '{"role":"api_device_role","max_token_lifetime":900}'
 
 def register_login_rules(spark: SparkSession, base: str) -> DataFrame:
     return rules.register_login_rules(
-        _snap(spark, base), "department", EXAMPLE_SERVICE_ID, EXAMPLE_LOGIN_RULE_JSON
+        load_snapshot(spark, base), "department", EXAMPLE_SERVICE_ID, EXAMPLE_LOGIN_RULE_JSON
     )
 
 
 def register_device_rules(spark: SparkSession, base: str) -> DataFrame:
     return rules.register_device_rules(
-        _snap(spark, base), list(range(1, 21)), EXAMPLE_SERVICE_ID, EXAMPLE_DEVICE_RULE_JSON
+        load_snapshot(spark, base), list(range(1, 21)), EXAMPLE_SERVICE_ID, EXAMPLE_DEVICE_RULE_JSON
     )
 
 
-def rule_properties(spark: SparkSession, base: str) -> DataFrame:
-    return rules.rule_properties(_snap(spark, base))
-
-
-def expand_collections(spark: SparkSession, base: str) -> DataFrame:
-    return rules.expand_collections(_snap(spark, base))
-
-
-def collection_cycles(spark: SparkSession, base: str) -> DataFrame:
-    return rules.collection_cycles(_snap(spark, base))
-
-
-def uncovered_accounts(spark: SparkSession, base: str) -> DataFrame:
-    return rules.uncovered_accounts(_snap(spark, base))
-
+rule_properties = over_snapshot(rules.rule_properties)
+expand_collections = over_snapshot(rules.expand_collections)
+collection_cycles = over_snapshot(rules.collection_cycles)
+uncovered_accounts = over_snapshot(rules.uncovered_accounts)
 
 # Reports
 
-
-def role_name_collisions(spark: SparkSession, base: str) -> DataFrame:
-    return reports.role_name_collisions(_snap(spark, base))
-
-
-def invalid_usernames(spark: SparkSession, base: str) -> DataFrame:
-    return reports.invalid_usernames(_snap(spark, base))
-
-
-def pattern_dialect_check(spark: SparkSession, base: str) -> DataFrame:
-    return reports.pattern_dialect_check(_snap(spark, base))
-
-
-def dangling_rules(spark: SparkSession, base: str) -> DataFrame:
-    return reports.dangling_rules(_snap(spark, base))
-
-
-def stale_service_grants(spark: SparkSession, base: str) -> DataFrame:
-    return reports.stale_service_grants(_snap(spark, base))
-
-
-def revoke_blockers(spark: SparkSession, base: str) -> DataFrame:
-    return reports.revoke_blockers(_snap(spark, base))
-
-
-def half_provisioned_services(spark: SparkSession, base: str) -> DataFrame:
-    return reports.half_provisioned_services(_snap(spark, base))
-
-
-def login_translation_conflicts(spark: SparkSession, base: str) -> DataFrame:
-    return reports.login_translation_conflicts(_snap(spark, base))
-
-
-def entitlement_source_overlap(spark: SparkSession, base: str) -> DataFrame:
-    return reports.entitlement_source_overlap(_snap(spark, base))
-
-
-def orphan_memberships(spark: SparkSession, base: str) -> DataFrame:
-    return reports.orphan_memberships(_snap(spark, base))
-
-
-def account_endpoint_access(spark: SparkSession, base: str) -> DataFrame:
-    return reports.account_endpoint_access(_snap(spark, base))
-
-
-def access_certification(spark: SparkSession, base: str) -> DataFrame:
-    return reports.access_certification(_snap(spark, base))
-
-
-def drift_summary_by_service(spark: SparkSession, base: str) -> DataFrame:
-    return reports.drift_summary_by_service(_snap(spark, base))
-
-
-def skipped_by_reason(spark: SparkSession, base: str) -> DataFrame:
-    return reports.skipped_by_reason(_snap(spark, base))
-
-
-def role_membership_closure(spark: SparkSession, base: str) -> DataFrame:
-    return reports.role_membership_closure(_snap(spark, base))
-
+role_name_collisions = over_snapshot(reports.role_name_collisions)
+invalid_usernames = over_snapshot(reports.invalid_usernames)
+pattern_dialect_check = over_snapshot(reports.pattern_dialect_check)
+dangling_rules = over_snapshot(reports.dangling_rules)
+stale_service_grants = over_snapshot(reports.stale_service_grants)
+revoke_blockers = over_snapshot(reports.revoke_blockers)
+half_provisioned_services = over_snapshot(reports.half_provisioned_services)
+login_translation_conflicts = over_snapshot(reports.login_translation_conflicts)
+entitlement_source_overlap = over_snapshot(reports.entitlement_source_overlap)
+orphan_memberships = over_snapshot(reports.orphan_memberships)
+account_endpoint_access = over_snapshot(reports.account_endpoint_access)
+access_certification = over_snapshot(reports.access_certification)
+drift_summary_by_service = over_snapshot(reports.drift_summary_by_service)
+skipped_by_reason = over_snapshot(reports.skipped_by_reason)
+role_membership_closure = over_snapshot(reports.role_membership_closure)
 
 # Request log and change feed
 
-
-def audit_requests(spark: SparkSession, base: str) -> DataFrame:
-    return requests.audit_requests(_snap(spark, base))
-
-
-def dormant_entitlements(spark: SparkSession, base: str) -> DataFrame:
-    return requests.dormant_entitlements(_snap(spark, base))
-
-
-def unknown_callers(spark: SparkSession, base: str) -> DataFrame:
-    return requests.unknown_callers(_snap(spark, base))
-
-
-def approx_distinct_callers(spark: SparkSession, base: str) -> DataFrame:
-    return requests.approx_distinct_callers(_snap(spark, base))
-
-
-def approx_top_callers(spark: SparkSession, base: str) -> DataFrame:
-    return requests.approx_top_callers(_snap(spark, base))
-
-
-def top_callers_per_audience(spark: SparkSession, base: str) -> DataFrame:
-    return requests.top_callers_per_audience(_snap(spark, base))
-
-
-def caller_first_last_seen(spark: SparkSession, base: str) -> DataFrame:
-    return requests.caller_first_last_seen(_snap(spark, base))
-
-
-def revoke_impact(spark: SparkSession, base: str) -> DataFrame:
-    return requests.revoke_impact(_snap(spark, base))
-
-
-def feed_duplicate_report(spark: SparkSession, base: str) -> DataFrame:
-    return requests.feed_duplicate_report(_snap(spark, base))
-
-
-def late_change_report(spark: SparkSession, base: str) -> DataFrame:
-    return requests.late_change_report(_snap(spark, base))
-
-
-def entitlement_churn_by_service(spark: SparkSession, base: str) -> DataFrame:
-    return requests.entitlement_churn_by_service(_snap(spark, base))
+audit_requests = over_snapshot(requests.audit_requests)
+dormant_entitlements = over_snapshot(requests.dormant_entitlements)
+unknown_callers = over_snapshot(requests.unknown_callers)
+approx_distinct_callers = over_snapshot(requests.approx_distinct_callers)
+approx_top_callers = over_snapshot(requests.approx_top_callers)
+top_callers_per_audience = over_snapshot(requests.top_callers_per_audience)
+caller_first_last_seen = over_snapshot(requests.caller_first_last_seen)
+revoke_impact = over_snapshot(requests.revoke_impact)
+feed_duplicate_report = over_snapshot(requests.feed_duplicate_report)
+entitlement_history = over_snapshot(history.entitlement_periods)
+late_change_report = over_snapshot(requests.late_change_report)
+entitlement_churn_by_service = over_snapshot(requests.entitlement_churn_by_service)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantflow.operators import provision, requests, rules, sync
+from grantflow.operators import history, provision, requests, rules, sync
 from grantflow.plans import batch
 from grantflow.session import input_run_dir, new_run_dir
 from grantflow.sources.store import new_version, publish, read_published
@@ -58,7 +58,14 @@ def sync_convergence_check(spark: SparkSession, base: str) -> DataFrame:
     return sync.sync_convergence_check(snap, applied, stored=True)
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
+def sync_undo(spark: SparkSession, base: str) -> DataFrame:
+    """The changes that take back the published sync of the snapshot."""
+    snap = load_snapshot(spark, base)
+    return sync.undo_changes(snap, publish_applied_catalog(snap, new_run_dir(spark, "catalog")))
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a table by overwrite and read it back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -72,10 +79,10 @@ def write_reconciliation(snap: Snapshot, out: str) -> DataFrame:
     """
     spark = snap.spark
     inputs = sync.sync_inputs(snap, checkpoint=True)
-    changes = _write(sync.sync_change_set(snap, inputs), f"{out}/changes")
-    skipped = _write(sync.sync_skipped(snap, inputs.missing), f"{out}/skipped")
-    _write(sync.audit_messages(skipped, changes), f"{out}/audit_log")
-    _write(sync.render_statements(changes), f"{out}/statements")
+    changes = write_table(sync.sync_change_set(snap, inputs), f"{out}/changes")
+    skipped = write_table(sync.sync_skipped(snap, inputs.missing), f"{out}/skipped")
+    write_table(sync.audit_messages(skipped, changes), f"{out}/audit_log")
+    write_table(sync.render_statements(changes), f"{out}/statements")
     steps = spark.createDataFrame(sorted(sync.STEP_ACTIONS.items()), "step int, action string")
     per_step = changes.groupBy("step").agg(F.count(F.lit(1)).alias("changes"))
     return steps.join(per_step, "step", "left").select(
@@ -91,9 +98,9 @@ def reconcile_run(spark: SparkSession, base: str) -> DataFrame:
 
 def write_provisioning(snap: Snapshot, out: str) -> DataFrame:
     """Check every request, write statuses, changes and statements; count per status."""
-    statuses = _write(provision.provision_checks(snap), f"{out}/statuses")
-    changes = _write(provision.provision_changes(snap, statuses), f"{out}/changes")
-    _write(sync.render_statements(changes, keys=["service_id"]), f"{out}/statements")
+    statuses = write_table(provision.provision_checks(snap), f"{out}/statuses")
+    changes = write_table(provision.provision_changes(snap, statuses), f"{out}/changes")
+    write_table(sync.render_statements(changes, keys=["service_id"]), f"{out}/statements")
     return statuses.groupBy("status").agg(F.count(F.lit(1)).alias("requests"))
 
 
@@ -163,7 +170,7 @@ def derive_login_rules(spark: SparkSession, base: str) -> DataFrame:
 
 def write_request_verdicts(snap: Snapshot, out: str) -> DataFrame:
     """Write one verdict per request_id by overwrite (a rerun replaces, never duplicates)."""
-    return _write(requests.audit_requests(snap), out)
+    return write_table(requests.audit_requests(snap), out)
 
 
 def audit_requests(spark: SparkSession, base: str) -> DataFrame:
@@ -171,6 +178,12 @@ def audit_requests(spark: SparkSession, base: str) -> DataFrame:
     return write_request_verdicts(load_snapshot(spark, base), out)
 
 
+def point_in_time_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Write each request's verdict as of its own time, by overwrite."""
+    out = input_run_dir(spark, "past-verdicts", base)
+    return write_table(history.point_in_time_verdicts(load_snapshot(spark, base)), out)
+
+
 def publish_registered_rules(snap: Snapshot, new_rows: DataFrame, out: str) -> DataFrame:
     """Publish a version of the properties table with new rows appended, each with a fresh
     property_id; returns the new rows.

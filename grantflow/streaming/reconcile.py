@@ -9,29 +9,34 @@ The latest change per rule is kept by a streaming aggregation (``max`` of the st
 ``(ts, change_id, op)``) in Spark's state store, so arrival order, batching, late rows
 and redelivered copies make no difference, and removals are kept as tombstones: a late,
 older 'add' can never restore a later removal. No watermark is set, because one could
-discard a late removal. Each micro-batch's updated rules are merged into a versioned
-rule-state table and the batch's sync change set is written under its batch id, both
-by overwrite, so a replayed batch rewrites the same outputs and changes nothing.
+discard a late removal.
+
+Each micro-batch writes the rules it updated and its sync change set under its batch id,
+both by overwrite, so a replayed batch rewrites the same outputs and changes nothing. Its
+change set starts from the catalog that the change sets of earlier batches leave behind:
+applied in batch order, they never repeat each other.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantflow.operators.sync import sync_change_set
-from grantflow.sources.store import MANIFEST_SCHEMA, publish, version_path
-from grantflow.sources.tables import Snapshot, load_snapshot
+from grantflow.operators.catalog import membership_edges
+from grantflow.operators.history import RULE_KEY
+from grantflow.operators.sync import AppliedCatalog, catalog_snapshot, sync_change_set
 from grantflow.session import input_run_dir
+from grantflow.sources.tables import Snapshot, load_snapshot
 from grantflow.streaming.sources import read_table_stream
 
-RULE_KEY = ["service_id", "service_endpoint_uri", "login", "translated_login"]
 STATE_SCHEMA = (
     "service_id bigint, service_endpoint_uri string, login string, translated_login string, "
-    "ts timestamp, change_id bigint, op string"
+    "ts timestamp, change_id bigint, op string, batch_id bigint"
 )
+CHANGE_SCHEMA = "step int, action string, target string, grantee string, batch_id bigint"
 
 
 def latest_change_per_rule(feed: DataFrame) -> DataFrame:
@@ -52,12 +57,6 @@ def _same_rule(left: DataFrame, right: DataFrame):
     return cond
 
 
-def merge_state(state: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert rule states: updated rules replace their previous state (NULL-safe keys)."""
-    kept = state.join(updates, _same_rule(state, updates), "left_anti")
-    return kept.unionByName(updates.select(*state.columns))
-
-
 def rules_after(base_rules: DataFrame, state: DataFrame) -> DataFrame:
     """The login rule table: stored rules not decided by the feed, plus rules whose
     latest change is an 'add'."""
@@ -83,43 +82,66 @@ class ReconcileStreamRun:
         return f"{self.root}/_checkpoint"
 
     @property
-    def state_store(self) -> str:
-        return f"{self.root}/rule_state"
+    def rule_updates(self) -> str:
+        return f"{self.root}/rule_updates"
 
     @property
     def change_sets(self) -> str:
         return f"{self.root}/change_sets"
 
 
-def _previous_state(spark: SparkSession, run: ReconcileStreamRun, batch_id: int) -> DataFrame:
-    """The rule state published by the latest batch before ``batch_id``."""
+def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What all batches have written under a folder; no rows before the first."""
     try:
-        manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{run.state_store}/_manifest")
-        row = manifest.where(F.col("version") < F.lit(f"{batch_id:012d}")).agg(F.max("version")).first()
-        version = row[0] if row else None
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        version = None
-    if version is None:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(version_path(run.state_store, version, "state"))
+        return spark.createDataFrame([], schema)
+
+
+def catalog_after(snap: Snapshot, changes: DataFrame) -> AppliedCatalog:
+    """The snapshot's catalog after the change sets of several batches, in batch order.
+
+    A role or grant is there when the last change that names it, in any batch, adds it; a
+    grant also goes with either of its roles, unless a later batch grants it again.
+    """
+    at = F.struct("batch_id", "step")
+    start = [F.lit(-1).cast("bigint").alias("batch_id"), F.lit(0).alias("step")]
+    names = changes.where(F.col("action").isin("CREATE_ROLE", "DROP_ROLE"))
+    roles = (
+        snap.db_roles.select("rolname", F.lit("CREATE_ROLE").alias("action"), *start)
+        .unionByName(names.select(F.col("target").alias("rolname"), "action", "batch_id", "step"))
+        .groupBy("rolname").agg(F.max_by("action", at).alias("action"))
+        .where(F.col("action") == "CREATE_ROLE").select("rolname")
+    )
+    grants = changes.where(F.col("action").isin("GRANT", "REVOKE"))
+    edges = (
+        membership_edges(snap).select("role_name", "member_name", F.lit("GRANT").alias("action"), *start)
+        .unionByName(grants.select(
+            F.col("target").alias("role_name"), F.col("grantee").alias("member_name"), "action", "batch_id", "step"
+        ))
+        .groupBy("role_name", "member_name")
+        .agg(F.max_by("action", at).alias("action"), F.max("batch_id").alias("batch_id"))
+        .where(F.col("action") == "GRANT")
+    )
+    drops = changes.where(F.col("action") == "DROP_ROLE").groupBy("target").agg(F.max("batch_id").alias("dropped"))
+    for end in ("role_name", "member_name"):
+        edges = edges.join(drops.withColumnRenamed("target", end), end, "left").where(
+            F.col("dropped").isNull() | (F.col("dropped") < F.col("batch_id"))
+        ).drop("dropped")
+    return AppliedCatalog(roles=roles, edges=edges.select("role_name", "member_name"))
 
 
 def process_batch(snap: Snapshot, run: ReconcileStreamRun, updates: DataFrame, batch_id: int) -> None:
-    """Merge a batch's updated rule states and write the batch's change set."""
+    """Write a batch's updated rules and the change set that they call for."""
     spark = snap.spark
-    state = merge_state(_previous_state(spark, run, batch_id), updates)
-    version = f"{batch_id:012d}"
-    publish(spark, run.state_store, {"state": state}, version)
-    merged = spark.read.schema(STATE_SCHEMA).parquet(version_path(run.state_store, version, "state"))
-    rules = rules_after(snap.authentication_rules, merged)
-    changes = sync_change_set(snap.replace(authentication_rules=rules))
-    (
-        changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .parquet(f"{run.change_sets}/batch_id={batch_id}")
-    )
+    updates.write.mode("overwrite").parquet(f"{run.rule_updates}/batch_id={batch_id}")
+    current = snap.replace(authentication_rules=final_rules(snap, run, batch_id))
+    if batch_id > 0:
+        earlier = _written(spark, run.change_sets, CHANGE_SCHEMA).where(F.col("batch_id") < batch_id)
+        current = catalog_snapshot(current, catalog_after(snap, earlier).checkpointed())
+    sync_change_set(current).write.mode("overwrite").parquet(f"{run.change_sets}/batch_id={batch_id}")
 
 
 def run_reconcile_stream(
@@ -144,17 +166,18 @@ def run_reconcile_stream(
         raise query.exception()
 
 
-def final_rules(snap: Snapshot, run: ReconcileStreamRun) -> DataFrame:
-    """The login rule table after the last processed batch."""
-    state = _previous_state(snap.spark, run, 10**12 - 1)
-    return rules_after(snap.authentication_rules, state)
+def final_rules(snap: Snapshot, run: ReconcileStreamRun, batch_id: int | None = None) -> DataFrame:
+    """The login rule table after the given batch, or after the last one."""
+    updates = _written(snap.spark, run.rule_updates, STATE_SCHEMA)
+    if batch_id is not None:
+        updates = updates.where(F.col("batch_id") <= batch_id)
+    return rules_after(snap.authentication_rules, latest_change_per_rule(updates))
 
 
 def batch_change_sets(spark: SparkSession, run: ReconcileStreamRun) -> DataFrame:
     """Every batch's change set: batch_id, step, action, target, grantee."""
-    return spark.read.option("basePath", run.change_sets).parquet(f"{run.change_sets}/batch_id=*").select(
-        F.col("batch_id").cast("bigint"), "step", "action", "target", "grantee"
-    )
+    changes = _written(spark, run.change_sets, CHANGE_SCHEMA)
+    return changes.select("batch_id", "step", "action", "target", "grantee")
 
 
 def stream_reconcile(spark: SparkSession, base: str) -> DataFrame:

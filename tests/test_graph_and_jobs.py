@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from grantflow.functions.posix_regex import translate
 from grantflow.operators import desired, drift, reports, requests, rules, sync
-from grantflow.operators.graph import shortest_paths
+from grantflow.operators.graph import edges_between_cycles, shortest_paths
 from grantflow.plans import runs
 from grantflow.sources.store import read_published
 from grantflow.sources.tables import SchemaMismatchError, Snapshot, load_snapshot, read_table_checked
@@ -240,3 +240,12 @@ def test_repeated_rows_and_order_do_not_change_the_change_set(spark, data_root):
     a = sorted(tuple(r) for r in sync.sync_change_set(snap).collect())
     b = sorted(tuple(r) for r in sync.sync_change_set(doubled).collect())
     assert a == b
+
+
+def test_long_chain_and_cycle_search(spark):
+    chain = [(i, i + 1) for i in range(25)]
+    edges = spark.createDataFrame(chain + [(100, 101), (101, 102), (102, 100), (102, 0)], "src long, dst long")
+    paths = {(r["src"], r["dst"]): r["depth"] for r in shortest_paths(edges).collect()}
+    assert paths[0, 25] == 25 and paths[100, 100] == 3 and (25, 0) not in paths
+    assert sum(1 for a, b in paths if a < 100) == 25 * 26 // 2
+    assert {tuple(r) for r in edges_between_cycles(edges).collect()} == {(100, 101), (101, 102), (102, 100)}

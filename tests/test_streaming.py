@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from grantflow.operators import requests as batch_requests
+from grantflow.operators import sync
 from grantflow.sources.tables import load_snapshot, table_schema
 from grantflow.streaming import reconcile
 from grantflow.streaming import requests as stream_requests
@@ -57,15 +58,30 @@ def test_stream_fold_equals_batch_fold_and_replay(spark, data_root):
     streamed = reconcile.final_rules(snap, run)
     expected = reconcile.fold_feed(snap.authentication_rules, snap_feed.entitlement_changes)
     assert _rows(streamed) == _rows(expected)
-    batches = reconcile.batch_change_sets(spark, run).select("batch_id").distinct().count()
-    assert batches >= 2
-    # replaying the last batch rewrites the same state and change set
-    last = spark.read.parquet(f"{run.state_store}/_manifest").agg(F.max("version")).first()[0]
+    # applied in batch order, the change sets end where one sync of the final rules would
+    changes = reconcile.batch_change_sets(spark, run).collect()
+    batches = sorted({c["batch_id"] for c in changes})
+    assert len(batches) >= 2
+    roles = {r[0] for r in snap.db_roles.select("rolname").collect()}
+    for batch in batches:
+        for change in sorted((c for c in changes if c["batch_id"] == batch), key=lambda c: c["step"]):
+            if change["action"] == "CREATE_ROLE":
+                assert change["target"] not in roles
+                roles.add(change["target"])
+            elif change["action"] == "DROP_ROLE":
+                roles.remove(change["target"])
+    after = reconcile.catalog_after(snap, reconcile.batch_change_sets(spark, run))
+    assert {r[0] for r in after.roles.collect()} == roles
+    left = sync.sync_change_set(sync.catalog_snapshot(snap.replace(authentication_rules=expected), after.checkpointed()))
+    assert left.count() == 0
+    # replaying the last batch rewrites the same rules and change set
+    last = max(batches)
     before = _rows(reconcile.final_rules(snap, run))
     # the replayed rows are checkpointed first: the batch overwrites the folder they come from
-    state = spark.read.parquet(f"{run.state_store}/versions/{last}/state").checkpoint()
-    reconcile.process_batch(snap, run, state.select(*reconcile.RULE_KEY, "ts", "change_id", "op"), int(last))
+    state = spark.read.parquet(f"{run.rule_updates}/batch_id={last}").checkpoint()
+    reconcile.process_batch(snap, run, state, last)
     assert _rows(reconcile.final_rules(snap, run)) == before
+    assert sorted(map(str, reconcile.batch_change_sets(spark, run).collect())) == sorted(map(str, changes))
     # a restart from the checkpoint finds nothing new and changes nothing
     reconcile.run_reconcile_stream(snap, feed_base, run, max_files_per_trigger=1)
     assert _rows(reconcile.final_rules(snap, run)) == before
