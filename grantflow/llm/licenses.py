@@ -38,8 +38,8 @@ SHINGLE = 3
 WINDOW = 4  # shingles in a window: six words
 STRIDE = 2
 CONTAINMENT = 0.8
-# Each band orders hashes by their distance (exclusive or) from its own number.
-BANDS = [hash_ * 0x1F3D5B79A2C4E687 % (1 << 63) for hash_ in range(1, 8)]
+# Each band orders shingles by hashing them again with its own number.
+BANDS = range(7)
 
 
 def _shingled(df: DataFrame) -> DataFrame:
@@ -58,9 +58,9 @@ def _banded(df: DataFrame, stride: int) -> DataFrame:
     """Add ``bands``: structs of window start and band value for the windows of column
     ``shingles``. Each order is a column of its own, so it is computed once for a text."""
     def order(number: int) -> Column:
-        return F.transform("shingles", lambda h: h.bitwiseXOR(F.lit(number)))
+        return F.transform("shingles", lambda h: F.xxhash64(h, F.lit(number)))
 
-    ordered = {f"order{k}": order(number) for k, number in enumerate(BANDS)}
+    ordered = {f"order{number}": order(number) for number in BANDS}
 
     def band(name: str) -> Column:
         last = F.greatest(F.size(name) - WINDOW + stride, F.lit(1))
