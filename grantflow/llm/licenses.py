@@ -1,11 +1,10 @@
 """License notices in documents, by min-hash bands over text windows.
 
-Documents are cut into overlapping windows of six words, notices into all their windows.
-Each band keeps the smallest of a window's three-word shingle hashes under its own order,
-so two windows share a band with the probability of their Jaccard similarity. A notice of
-at least seven words has a window in common with any text that holds it; a five-word
-notice shares three of the four shingles of a window around it, and one of seven bands
-with a probability of 0.9999. Shingle containment near the window then decides.
+Documents and notices are cut into all their windows of five words. Each band keeps the
+smallest of a window's three-word shingle hashes under its own order, so two windows share
+a band with the probability of their Jaccard similarity. A text that repeats a notice with
+at most a fifth of its shingles changed has a whole window in common with it, which every
+band finds. Shingle containment near the window then decides.
 
 Result: one row for each document and license with at least ``CONTAINMENT`` of the notice's
 shingles. Case, punctuation and white space don't count; null and empty texts hold no
@@ -35,11 +34,10 @@ NOTICES = [
 ]
 
 SHINGLE = 3
-WINDOW = 4  # shingles in a window: six words
-STRIDE = 2
+WINDOW = 3  # shingles in a window: five words
 CONTAINMENT = 0.8
 # Each band orders shingles by hashing them again with its own number.
-BANDS = range(7)
+BANDS = range(2)
 
 
 def _shingled(df: DataFrame) -> DataFrame:
@@ -54,7 +52,7 @@ def _shingled(df: DataFrame) -> DataFrame:
     )
 
 
-def _banded(df: DataFrame, stride: int) -> DataFrame:
+def _banded(df: DataFrame) -> DataFrame:
     """Add ``bands``: structs of window start and band value for the windows of column
     ``shingles``. Each order is a column of its own, so it is computed once for a text."""
     def order(number: int) -> Column:
@@ -63,8 +61,8 @@ def _banded(df: DataFrame, stride: int) -> DataFrame:
     ordered = {f"order{number}": order(number) for number in BANDS}
 
     def band(name: str) -> Column:
-        last = F.greatest(F.size(name) - WINDOW + stride, F.lit(1))
-        return F.transform(F.sequence(F.lit(1), last, F.lit(stride)), lambda at: F.struct(
+        last = F.greatest(F.size(name) - WINDOW + 1, F.lit(1))
+        return F.transform(F.sequence(F.lit(1), last), lambda at: F.struct(
             at.alias("at"), F.array_min(F.slice(name, at, WINDOW)).alias("value")
         ))
 
@@ -76,14 +74,14 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -
     are a short list of templates, held by every task."""
     spark = docs.sparkSession
     templates = _shingled(spark.createDataFrame(notices, "license string, text string"))
-    values = _banded(templates, 1).select(
+    values = _banded(templates).select(
         F.explode(F.filter("bands", lambda b: b["value"].isNotNull())).alias("band"), "license", "shingles"
     ).select(
         "band.value", "license", F.col("shingles").alias("notice")
     ).distinct()
     known = [row["value"] for row in values.select("value").distinct().collect()]
     found = (
-        _banded(_shingled(docs.select("doc_id", "text")), STRIDE)
+        _banded(_shingled(docs.select("doc_id", "text")))
         # A filter on the hits would be pushed down and compute the bands again for each window.
         .select("doc_id", "shingles", F.explode(F.filter("bands", lambda b: b["value"].isin(known))).alias("hit"))
         .join(F.broadcast(values), F.col("hit.value") == F.col("value"))
