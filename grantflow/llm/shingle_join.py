@@ -197,7 +197,7 @@ def _compare_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _compare_cell(cell: pd.DataFrame) -> pd.DataFrame | None:
     shingles, of, key = shingle_hashes(cell["text"].tolist(), SHINGLE)
-    # A repeated id can bring a text that isn't the one meant, or one twice.
+    # Rows that repeat an id and its text bring the text more than once.
     right = [k.tobytes() == want for k, want in zip(key, cell["key"])]
     chosen = np.flatnonzero(right & ~cell["key"].duplicated().to_numpy() if all(right) else
                             np.array(right) & ~cell["key"].where(right).duplicated().to_numpy())
@@ -244,7 +244,8 @@ def shingle_classes(space: Workspace, docs: DataFrame) -> DataFrame:
     texts = space.save(
         rows.where("key is not null").groupBy("key").agg(
             F.first("sign").alias("sign"),
-            F.min("doc_id").alias("doc_id"),
+            # Documents with an id come before those without one.
+            F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content")).alias("first"),
             F.max("chars").alias("chars"),
             F.count_distinct(F.struct("doc_id", "content")).alias("copies"),
         ),
@@ -265,7 +266,11 @@ def shingle_classes(space: Workspace, docs: DataFrame) -> DataFrame:
     # Every pair of blocks of a group meets in one cell.
     cells = (
         docs.select("doc_id", "text")
-        .join(members, docs["doc_id"].eqNullSafe(members["doc_id"]))
+        .join(
+            members,
+            docs["doc_id"].eqNullSafe(members["first.doc_id"])
+            & (F.xxhash64(docs["text"]) == members["first.content"]),
+        )
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             F.xxhash64("grp", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
@@ -277,22 +282,29 @@ def shingle_classes(space: Workspace, docs: DataFrame) -> DataFrame:
     )
     near = space.save(links.groupBy("a").agg(F.sum("n").alias("n")), "near")
     classes = (
-        texts.select("key", "doc_id", "copies")
+        texts.select("key", "first", "copies")
         .join(near.withColumnRenamed("a", "key"), "key", "left")
         .join(components(space, links).withColumnRenamed("node", "key"), "key", "left")
         .select(
-            "key", "doc_id", F.coalesce("root", "key").alias("root"),
+            "key", "first", F.coalesce("root", "key").alias("root"),
             (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
     classes = space.save(classes, "classes")
     first = space.save(
-        classes.groupBy("root").agg(
-            F.min("doc_id").alias("class_id"), F.min_by("key", F.struct("doc_id", "key")).alias("first")
-        ),
+        classes.groupBy("root").agg(F.min(F.struct("first", "key")).alias("least"))
+        .select("root", "least.first.doc_id", "least.first.content", F.col("least.key").alias("first_key"))
+        .toDF("root", "class_id", "first_content", "first_key"),
         "first",
     )
-    result = space.save(classes.join(first, "root").select("key", "n_links", "class_id", "first"), "result")
+    result = space.save(
+        classes.join(first, "root").select("key", "n_links", "class_id", "first_content", "first_key"), "result"
+    )
+    is_first = (
+        (F.col("row.key") == F.col("first_key"))
+        & (F.col("row.content") == F.col("first_content"))
+        & F.col("row.doc_id").eqNullSafe(F.col("class_id"))
+    )
     lone = F.col("class.key").isNull()
     return (
         rows.groupBy("doc_id", "content", "key").agg(F.count("*").alias("rows")).alias("row")
@@ -301,7 +313,7 @@ def shingle_classes(space: Workspace, docs: DataFrame) -> DataFrame:
             "row.doc_id",
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
             F.when(lone, F.col("row.doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-            (lone | (F.col("key") == F.col("first")) & F.col("row.doc_id").eqNullSafe(F.col("class_id"))).alias("kept"),
+            (lone | is_first).alias("kept"),
             "content",
             "rows",
         )

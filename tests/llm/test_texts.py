@@ -69,6 +69,19 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, node_texts, block_t
     assert sum(r["kept"] for r in got) == len({r["class_id"] for r in got})
 
 
+def test_classes_keep_one_document_when_ids_are_missing(spark, data_root):
+    base = words(random.Random(2), 60)
+    near, other = " ".join(base[:-1] + ["other"]), " ".join(words(random.Random(4), 60))
+    # Made up: a near copy without an id, and a class of nothing else.
+    rows = [(7, " ".join(base)), (None, near), (None, other), (None, other.upper()), (None, other + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = shingle_join.shingle_classes(Workspace(spark, "test"), docs).collect()
+    assert sorted((r["class_id"] or 0, r["n_links"]) for r in got) == [(0, 2)] * 3 + [(7, 1)] * 2
+    assert [r["class_id"] for r in got if r["kept"]].count(7) == 1 and sum(r["kept"] for r in got) == 2
+    kept = shingle_join.drop_near_duplicates(spark, docs, data_root).collect()
+    assert len(kept) == 2 and 7 in {r["doc_id"] for r in kept}
+
+
 def test_repeated_rows_and_empty_tables(spark, data_root):
     docs = documents(spark, ["a b c d e f", None]).withColumn("key", F.lit("x")).withColumn("content", F.lit(1))
     twice = docs.union(docs)
