@@ -1,13 +1,17 @@
 """Benchmark decontamination by template canonicalisation.
 
 Numbers, units and names become typed placeholders, so a question with other figures or
-people keeps its template. Windows of template words are joined by hash; in the documents
-found, every window of an item is looked up again together with its slots, which must
-repeat in the same places: "A gave B ... to A" doesn't match "A gave B ... to C".
+people keeps its template. A window of words matches in either of two ways: by its
+template, when its slots also repeat in the same places ("A gave B ... to A" doesn't match
+"A gave B ... to C"), or by its plain words. The plain words find copies in another case,
+where names can't be told, and windows that are mostly placeholders. Documents with a part
+of a window in them are found first; then all of their windows are compared.
 
 A document is contaminated by an item when at least ``COVERAGE`` of the item's windows
-occur in it. Case, punctuation and white space don't count. Null and empty texts, and
-items shorter than a window, match nothing. Everything runs in DataFrame functions.
+occur in it, or of those that have a template. An item shorter than a window is one window
+of its own length. Punctuation and white space don't count, nor does case, except that names
+are told by their capitals: a copy with other names in lower case keeps only the windows
+without names. Null, empty and wordless texts match nothing. Everything runs in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -18,97 +22,147 @@ from pyspark.sql import functions as F
 from grantflow.llm.tables import Workspace, broadcast_if_small, without
 
 WINDOW = 8
-# Documents are probed at every fourth word: a run of 11 words contains such a window.
-STRIDE = 4
+# Documents are probed at every second word for all but one word of a window, so wherever a
+# window stands, one probe lies within it.
+STRIDE = 2
+PROBE = WINDOW - STRIDE + 1
 COVERAGE = 0.3
-# A window with more placeholders than this says too little about its text.
-MOST_SLOTS = 4
+# A window has a template if at most half of its words are placeholders; one with more says
+# too little about its text and is matched by its plain words only.
+SLOT_SHARE = 0.5
 
 # Single letters of a private range mark placeholders, so no text contains them.
-NAME, NUMBER, UNIT = "\ue000", "\ue001", "\ue002"
+NAME, NUMBER, UNIT, AFTER_SLOTS = "\ue000", "\ue001", "\ue002", "\ue003"
 UNITS = (
     "mm|cm|m|km|inches|inch|feet|foot|ft|miles|mile|mg|g|kg|tons|ounces|pounds|lb|ml|l|litres|liters|"
     "seconds|minutes|hours|days|weeks|months|years|dollars|cents|euros|percent|degrees|mph|kmh|watts|volts"
 )
 
 
-def template_words(text: Column, values: bool = False) -> Column:
-    """The words of a text as an array, placeholders for names, numbers and units; with
-    ``values`` each placeholder is followed by what it stands for."""
-    kept = "$1" if values else ""
+def marked_text(text: Column) -> Column:
+    """The words of a text, with single spaces between them; a placeholder stands before
+    each name, number and unit."""
     # A capitalised word in mid-sentence counts as a name.
-    out = F.regexp_replace(text, r"(?<=[\p{Ll}\d,;] )(\p{Lu}\p{Ll}+)", NAME + kept)
-    if values:
-        out = F.regexp_replace(out, r"(?<=\d)[.,](?=\d)", "")
-    out = F.lower(F.regexp_replace(out, r"(\d+(?:[.,]\d+)*)", NUMBER + kept))
-    out = F.regexp_replace(out, rf"({NUMBER}\d*) ?({UNITS})\b", "$1 " + UNIT + ("$2" if values else ""))
-    out = F.regexp_replace(out, rf"[^\p{{L}}\p{{N}}{NAME}{NUMBER}{UNIT}]+", " ")
-    return F.split(F.trim(out), " ")
+    out = F.regexp_replace(text, r"(?<=[\p{Ll}\d,;] )(\p{Lu}\p{Ll}+)", NAME + "$1")
+    out = F.regexp_replace(out, r"(?<=\d)[.,](?=\d)", "")
+    out = F.lower(F.regexp_replace(out, r"(\d+)", NUMBER + "$1"))
+    out = F.regexp_replace(out, rf"({NUMBER}\d+) ?({UNITS})\b", "$1 " + UNIT + "$2")
+    return F.trim(F.regexp_replace(out, rf"[^\p{{L}}\p{{N}}{NAME}{NUMBER}{UNIT}]+", " "))
+
+
+def _word_lists(table: DataFrame) -> DataFrame:
+    """The texts with words as three arrays beside the other columns: ``marked`` words with
+    their placeholders, ``template`` with only the placeholder in a slot, ``plain`` words."""
+    others = [c for c in table.columns if c != "text"]
+    plain = F.col("all")
+    for slot in (NAME, NUMBER, UNIT):
+        plain = F.replace(plain, F.lit(slot), F.lit(""))
+    return table.select(*others, marked_text(F.col("text")).alias("all")).where("all <> ''").select(
+        *others,
+        F.split("all", " ").alias("marked"),
+        F.split(F.regexp_replace("all", f"([{NAME}{NUMBER}{UNIT}])[^ ]*", "$1"), " ").alias("template"),
+        F.split(plain, " ").alias("plain"),
+    )
+
+
+def _starts(length: int, stride: int = 1) -> Column:
+    """Start positions of the full windows of a text; none if it is shorter."""
+    last = F.size("plain") - length + 1
+    return F.when(last >= 1, F.sequence(F.lit(1), last, F.lit(stride))).otherwise(F.array().cast("array<int>"))
+
+
+def _probes(length: int, stride: int = 1) -> Column:
+    """Hashes of a text's windows, by template and by plain words."""
+    at = _starts(length, stride)
+    return F.concat(
+        F.transform(at, lambda i: F.xxhash64(F.slice("template", i, length))),
+        F.transform(at, lambda i: F.xxhash64(F.slice("plain", i, length))),
+    )
 
 
-def _windows(words: Column, stride: int) -> Column:
-    """Start positions of the full windows of an array of words; none if it is shorter."""
-    last = F.size(words) - WINDOW + 1
-    return F.when(last >= 1, F.sequence(F.lit(1), last, F.lit(stride)))
+def _slotted(at: Column, length: int) -> Column:
+    """Hash of a window's template and of which of its slots hold equal values; null if
+    the window has no template."""
+    slots = F.filter(F.slice("marked", at, length), lambda w: (w >= NAME) & (w < AFTER_SLOTS))
+    pattern = F.transform(slots, lambda v: F.array_position(slots, v))
+    return F.when(F.size(slots) <= length * SLOT_SHARE, F.xxhash64(F.slice("template", at, length), pattern))
 
 
-def _slotted(words: Column, at: Column) -> Column:
-    """Hash of a window's template and of which of its slots hold equal values."""
-    window = F.slice(words, at, WINDOW)
-    marked = F.filter(window, lambda w: w.rlike(f"^[{NAME}{NUMBER}{UNIT}]"))
-    pattern = F.transform(marked, lambda v: F.array_position(marked, v))
-    template = F.transform(window, lambda w: F.regexp_replace(w, f"([{NAME}{NUMBER}{UNIT}]).*", "$1"))
-    return F.when(F.size(marked) <= MOST_SLOTS, F.xxhash64(template, pattern))
+def _windows(length: int) -> Column:
+    """All windows of a text as ``(plain, slotted)`` hashes."""
+    return F.transform(
+        _starts(length),
+        lambda at: F.struct(
+            F.xxhash64(F.slice("plain", at, length)).alias("plain"), _slotted(at, length).alias("slotted")
+        ),
+    )
 
 
 def contaminated(space: Workspace, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows ``doc_id, content, item_id, coverage``: the share of an item's windows that
     occur in a document, for pairs with at least ``COVERAGE``; ``content`` is the hash of
     the document's text. Items that repeat an id count as one item with all windows."""
-    words = F.col("words")
-    items = benchmark.select("item_id", template_words(F.col("text")).alias("words"))
+    items = space.save(_word_lists(benchmark.select("item_id", "text")), "items")
+    short = sorted(
+        r[0] for r in items.select(F.size("plain")).where(F.size("plain") < WINDOW).distinct().collect()
+    )
+    size = F.size("plain")
+
+    def of_own_length(hashes, long: Column) -> Column:
+        out = long
+        for n in short:
+            out = F.when(size == n, hashes(n)).otherwise(out)
+        return out
+
     probes = space.save(
-        items.select(F.explode(_windows(words, 1)).alias("at"), "words")
-        .select(F.slice("words", F.col("at"), WINDOW).alias("window"))
-        .where(F.size(F.filter("window", lambda w: w.rlike(f"[{NAME}{NUMBER}{UNIT}]"))) <= MOST_SLOTS)
-        .select(F.xxhash64("window").alias("hash"))
-        .distinct(),
-        "probes",
+        items.select(F.explode(of_own_length(_probes, _probes(PROBE))).alias("hash")).distinct(), "probes"
     )
-    hashes = docs.select(
-        "doc_id", F.xxhash64("text").alias("content"), template_words(F.col("text")).alias("words")
-    ).select(
+    content = F.xxhash64("text").alias("content")
+    hashes = _word_lists(docs.select("doc_id", content, "text")).select(
         "doc_id", "content",
-        F.explode(
-            F.transform(_windows(words, STRIDE), lambda at: F.xxhash64(F.slice(words, at, WINDOW)))
-        ).alias("hash"),
+        F.explode(F.concat(_probes(PROBE, STRIDE), *[_probes(n) for n in short])).alias("hash"),
     )
     found = space.save(
         hashes.join(broadcast_if_small(probes), "hash", "left_semi").select("doc_id", "content").distinct(),
         "found",
     )
-    slotted = F.explode(F.transform(_windows(words, 1), lambda at: _slotted(words, at))).alias("hash")
+    # An item's window is known by its plain words, and found by these or by its template.
     wanted = space.save(
-        benchmark.select("item_id", template_words(F.col("text"), True).alias("words"))
-        .select("item_id", slotted).where("hash is not null").distinct(),
+        items.select("item_id", F.explode(of_own_length(_windows, _windows(WINDOW))).alias("w"))
+        .select("item_id", F.col("w.plain").alias("window"), "w.slotted").distinct(),
         "wanted",
     )
-    sizes = wanted.groupBy("item_id").agg(F.count("*").alias("windows"))
-    suspects = broadcast_if_small(found.toDF("id", "content"))
+    templated = F.col("slotted").isNotNull()
+    keys = space.save(
+        wanted.select("item_id", "window", templated.alias("templated"), F.explode(F.array("window", "slotted")).alias("hash"))
+        .where("hash is not null").distinct(),
+        "keys",
+    )
+    # A window has one row in ``keys`` for its plain words.
+    sizes = keys.where("hash = window").groupBy("item_id").agg(
+        F.count_distinct("window").alias("windows"),
+        F.count_distinct(F.when(F.col("templated"), F.col("window"))).alias("templates"),
+    )
+    suspects = broadcast_if_small(found.toDF("id", "hash"))
+    suspected = docs.join(
+        suspects, docs["doc_id"].eqNullSafe(suspects["id"]) & (F.xxhash64(docs["text"]) == suspects["hash"])
+    ).select(docs["doc_id"], F.col("hash").alias("content"), docs["text"])
     matched = (
-        docs.join(
-            suspects,
-            docs["doc_id"].eqNullSafe(suspects["id"]) & (F.xxhash64(docs["text"]) == suspects["content"]),
+        _word_lists(suspected)
+        .select("doc_id", "content", F.explode(F.concat(*[_windows(n) for n in [*short, WINDOW]])).alias("w"))
+        .select("doc_id", "content", F.explode(F.array("w.plain", "w.slotted")).alias("hash"))
+        .join(broadcast_if_small(keys), "hash")
+        .select("doc_id", "content", "item_id", "window", "templated").distinct()
+        .groupBy("doc_id", "content", "item_id")
+        .agg(
+            F.count_distinct("window").alias("n"),
+            F.count_distinct(F.when(F.col("templated"), F.col("window"))).alias("n_templates"),
         )
-        .select("doc_id", "content", template_words(F.col("text"), True).alias("words"))
-        .select("doc_id", "content", slotted)
-        .join(broadcast_if_small(wanted), "hash")
-        .select("doc_id", "content", "item_id", "hash").distinct()
-        .groupBy("doc_id", "content", "item_id").agg(F.count("*").alias("n"))
     )
+    coverage = F.greatest(F.col("n") / F.col("windows"), F.try_divide("n_templates", "templates"))
     return (
         matched.join(sizes, "item_id")
-        .select("doc_id", "content", "item_id", (F.col("n") / F.col("windows")).alias("coverage"))
+        .select("doc_id", "content", "item_id", coverage.alias("coverage"))
         .where(F.col("coverage") >= COVERAGE)
     )
 

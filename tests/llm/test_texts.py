@@ -104,6 +104,15 @@ def test_templates_find_leaks_with_other_slots(spark):
     assert got.get(3, 0) < 1.0 and not {4, 5, 6} & set(got)
 
 
+def test_copies_of_short_and_dense_items_are_found_anywhere(spark):
+    # Made up: benchmark questions and documents that repeat them.
+    items = ["Name the largest moon of the planet Saturn", "Sort 7 3 9 1 8 2 6 4 5 0", "Boil seven eggs"]
+    texts = ["x " * n + item + " y" * 9 for item in items for n in range(4)] + ["boil eight eggs", "largest moon"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = contaminated(Workspace(spark, "test"), documents(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]): r["coverage"] for r in got} == {(i, i // 4): 1.0 for i in range(12)}
+
+
 def test_benchmark_passages_go_and_clean_documents_stay(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{base}/documents.parquet")
