@@ -39,11 +39,19 @@ UNITS = (
 )
 
 
+# Words that open sentences and aren't names.
+OPENERS = (
+    "The|An|In|On|At|Of|To|For|From|With|By|If|How|What|When|Where|Which|Who|Why|And|But|Or|So|"
+    "Then|There|This|That|These|Those|It|Is|Are|Was|Were|Do|Does|Did|After|Before|Each|Every|All"
+)
+
+
 def marked_text(text: Column) -> Column:
     """The words of a text, with single spaces between them; a placeholder stands before
     each name, number and unit."""
-    # A capitalised word in mid-sentence counts as a name.
-    out = F.regexp_replace(text, r"(?<=[\p{Ll}\d,;] )(\p{Lu}\p{Ll}+)", NAME + "$1")
+    # A capitalised word counts as a name, also where a sentence starts.
+    name = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?!(?:{OPENERS})(?!\p{{L}}))(\p{{Lu}}\p{{Ll}}+)"
+    out = F.regexp_replace(text, name, NAME + "$1")
     out = F.regexp_replace(out, r"(?<=\d)[.,](?=\d)", "")
     out = F.lower(F.regexp_replace(out, r"(\d+)", NUMBER + "$1"))
     out = F.regexp_replace(out, rf"({NUMBER}\d+) ?({UNITS})\b", "$1 " + UNIT + "$2")

@@ -113,6 +113,16 @@ def test_copies_of_short_and_dense_items_are_found_anywhere(spark):
     assert {(r["doc_id"], r["item_id"]): r["coverage"] for r in got} == {(i, i // 4): 1.0 for i in range(12)}
 
 
+def test_other_names_and_another_case_are_found(spark):
+    # Made up: benchmark questions and documents that repeat them.
+    apples = "Tom has 5 apples. Tom buys 8 more apples. Tom eats 3 of them. How many are left?"
+    names = "Anna met Peter, Maria saw Paul, Clara told Simon, Laura left Jonas, Emma paid Felix"
+    texts = [apples.replace("Tom", "Ann"), names.lower(), names.upper()]
+    benchmark = spark.createDataFrame([(0, apples), (1, names)], "item_id long, text string")
+    got = contaminated(Workspace(spark, "test"), documents(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]): r["coverage"] for r in got} == {(0, 0): 1.0, (1, 1): 1.0, (2, 1): 1.0}
+
+
 def test_benchmark_passages_go_and_clean_documents_stay(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{base}/documents.parquet")
