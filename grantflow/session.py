@@ -60,3 +60,13 @@ def input_run_dir(spark: SparkSession, kind: str, base: str) -> str:
     """The folder of a job over one snapshot folder: the same on every run, so a repeated
     run replaces its outputs and a stopped stream resumes."""
     return f"{output_root(spark)}/{kind}/{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def stream_run_dir(spark: SparkSession, kind: str, base: str, table: str) -> str:
+    """The folder of a stream over one table of a snapshot folder. A stream never rereads a
+    file it has seen, so a table stored as one file gets a new folder when that file changes."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{table}.parquet")
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    if status.isFile():
+        base = f"{base.rstrip('/')}|{path.getName()}|{status.getLen()}|{status.getModificationTime()}"
+    return input_run_dir(spark, kind, base)

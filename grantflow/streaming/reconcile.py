@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from grantflow.operators.catalog import membership_edges
 from grantflow.operators.history import RULE_KEY
 from grantflow.operators.sync import AppliedCatalog, catalog_snapshot, sync_change_set
-from grantflow.session import input_run_dir
+from grantflow.session import stream_run_dir
 from grantflow.sources.tables import Snapshot, load_snapshot
 from grantflow.streaming.sources import read_table_stream
 
@@ -183,7 +183,7 @@ def batch_change_sets(spark: SparkSession, run: ReconcileStreamRun) -> DataFrame
 def stream_reconcile(spark: SparkSession, base: str) -> DataFrame:
     """Fold the stored feed as a stream into the login rule table; return the final table."""
     snap = load_snapshot(spark, base)
-    run = ReconcileStreamRun(input_run_dir(spark, "stream-reconcile", base))
+    run = ReconcileStreamRun(stream_run_dir(spark, "stream-reconcile", base, "entitlement_changes"))
     run_reconcile_stream(snap, base, run)
     return final_rules(snap, run)
 
@@ -191,6 +191,6 @@ def stream_reconcile(spark: SparkSession, base: str) -> DataFrame:
 def stream_batch_change_sets(spark: SparkSession, base: str) -> DataFrame:
     """The change set emitted for each micro-batch of the folded feed."""
     snap = load_snapshot(spark, base)
-    run = ReconcileStreamRun(input_run_dir(spark, "stream-reconcile", base))
+    run = ReconcileStreamRun(stream_run_dir(spark, "stream-reconcile", base, "entitlement_changes"))
     run_reconcile_stream(snap, base, run)
     return batch_change_sets(spark, run)

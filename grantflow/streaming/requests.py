@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantflow.operators.requests import entitled_endpoints, label_requests
-from grantflow.session import input_run_dir
+from grantflow.session import stream_run_dir
 from grantflow.sources.tables import Snapshot, load_snapshot
 from grantflow.streaming.sources import read_table_stream
 
@@ -74,8 +74,8 @@ def run_request_volume_stream(
 
 
 def streaming_request_audit(spark: SparkSession, base: str) -> DataFrame:
-    return run_request_audit_stream(load_snapshot(spark, base), base, input_run_dir(spark, "request-audit", base))
+    return run_request_audit_stream(load_snapshot(spark, base), base, stream_run_dir(spark, "request-audit", base, "api_requests"))
 
 
 def request_volume_windows(spark: SparkSession, base: str) -> DataFrame:
-    return run_request_volume_stream(load_snapshot(spark, base), base, input_run_dir(spark, "request-volume", base))
+    return run_request_volume_stream(load_snapshot(spark, base), base, stream_run_dir(spark, "request-volume", base, "api_requests"))

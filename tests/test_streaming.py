@@ -9,14 +9,17 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from grantflow.operators import requests as batch_requests
 from grantflow.operators import sync
+from grantflow.session import stream_run_dir
 from grantflow.sources.tables import load_snapshot, table_schema
 from grantflow.streaming import reconcile
 from grantflow.streaming import requests as stream_requests
+from grantflow.streaming.sources import read_table_stream
 
 
 def _split_copy(spark, src_base: str, name: str, parts: int) -> str:
@@ -127,3 +130,17 @@ def test_request_streams_equal_batch_counts(spark, data_root):
         .agg(F.count(F.lit(1)).alias("requests"))
     )
     assert _rows(volume) == _rows(expected_volume)
+
+
+def test_replaced_log_is_read_anew(spark, tmp_path):
+    stored = tmp_path / "api_requests.parquet"
+    for n in (2, 5):
+        pq.write_table(pa.table({"n": list(range(n))}), stored)
+        out = stream_run_dir(spark, "replaced-log", str(tmp_path), "api_requests")
+        assert out == stream_run_dir(spark, "replaced-log", str(tmp_path), "api_requests")
+        query = (
+            read_table_stream(spark, str(tmp_path), "api_requests").writeStream.format("parquet")
+            .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start(f"{out}/rows")
+        )
+        query.awaitTermination()
+        assert spark.read.parquet(f"{out}/rows").count() == n
