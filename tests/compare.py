@@ -21,6 +21,8 @@ TABLES = (
     "collection_members",
     "entitlement_changes",
     "api_requests",
+    "documents",
+    "embeddings",
 )
 
 
