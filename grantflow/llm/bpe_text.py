@@ -29,16 +29,17 @@ from tokenizers import Tokenizer
 from grantflow.llm.token_ids import _byte_letters
 from grantflow.llm.word_trie import MergeRules, encode_words
 
-SLICE_CHARS = 4_000_000  # texts whose new words share a trie
-MOST_KNOWN = 400_000  # cuts whose ids a worker keeps; it starts afresh beyond
+SLICE_CHARS = 2_000_000  # texts whose new words share a trie
+RECENT_CUTS = 100_000  # cuts after which a worker forgets the ids of those it hasn't met again
 LONGEST_KNOWN = 48
 
-# A space or single line break before a word always starts a token of its own or the word's.
-_CUT = re.compile(r"(?= \S)|(?<=\S)(?=\n\S)")
+# No token holds characters from both sides of these places: before a word's space, around a
+# single line break, and between a Latin word or number and the mark after it.
+_CUT = re.compile(r"(?= \S)|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)|(?<=[0-9A-Za-zÀ-ÖØ-öø-ɏ])(?=[.,!?;:])")
 
 
 class ByteLevelCoder:
-    """Encoder and decoder of one tokenizer file."""
+    """Encoder of one tokenizer file."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -52,27 +53,23 @@ class ByteLevelCoder:
         self._specials = re.compile("|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) or "(?!)")
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self._rules = MergeRules({t: i for t, i in model["vocab"].items() if t not in self._special}, merges)
-        self._known: dict[str, bytes] = {}
-        letters = {chr(shown): byte for byte, shown in _byte_letters().items()}
-        self._bytes = [
-            bytes(letters[c] for c in token) if token not in self._special else token.encode()
-            for token in map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
-        ]
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _learn(self, cuts: set[str]) -> dict[str, bytes]:
         """Ids of the given cuts, from those known and a trie of the rest's words."""
-        known, special = self._known, self._special
-        found = {cut: known[cut] for cut in cuts if cut in known}
-        words = {
-            cut: [cut] if cut in special else [w for w, _ in self._words_of(cut)] for cut in cuts - found.keys()
-        }
+        recent, older, special = self._recent, self._older, self._special
+        found = {cut: recent[cut] for cut in cuts & recent.keys()}
+        again = {cut: older[cut] for cut in (cuts - found.keys()) & older.keys()}
+        unknown = cuts - found.keys() - again.keys()
+        words = {cut: [cut] if cut in special else [w for w, _ in self._words_of(cut)] for cut in unknown}
         ids = encode_words(self._rules, set(chain.from_iterable(words.values())) - special.keys())
         ids |= {text: np.int32(token).tobytes() for text, token in special.items()}
         new = {cut: b"".join([ids[w] for w in parts]) for cut, parts in words.items()}
-        if len(known) + len(new) > MOST_KNOWN:
-            known.clear()
-        known |= {cut: value for cut, value in new.items() if len(cut) <= LONGEST_KNOWN}
-        return found | new
+        if len(recent) > RECENT_CUTS:
+            self._older, self._recent = recent, {}
+        self._recent |= again | {cut: value for cut, value in new.items() if len(cut) <= LONGEST_KNOWN}
+        return found | again | new
 
     def _cuts(self, text: str) -> list[str]:
         cuts, at = [], 0
@@ -94,9 +91,6 @@ class ByteLevelCoder:
             for cuts in some:
                 yield np.frombuffer(b"".join([ids[cut] for cut in cuts]), np.int32)
 
-    def decode(self, ids: np.ndarray) -> str:
-        return b"".join([self._bytes[i] for i in ids.tolist()]).decode("utf-8", "replace")
-
 
 @functools.lru_cache(maxsize=2)
 def coder(path: str) -> ByteLevelCoder:
@@ -104,6 +98,22 @@ def coder(path: str) -> ByteLevelCoder:
     return ByteLevelCoder(path)
 
 
+@functools.lru_cache(maxsize=2)
+def token_bytes(path: str) -> list[bytes]:
+    """The bytes that each id of a file stands for."""
+    tokenizer = Tokenizer.from_file(path)
+    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    letters = {chr(shown): byte for byte, shown in _byte_letters().items()}
+    return [
+        token.encode() if token in special else bytes(letters[c] for c in token)
+        for token in map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+    ]
+
+
+def decode_ids(ids: np.ndarray, path: str) -> str:
+    return b"".join(map(token_bytes(path).__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
 def token_ids(text: Column, path: str) -> Column:
     """The ids of a text column as ``array<int>``."""
 
@@ -123,7 +133,7 @@ def decoded_text(ids: Column, path: str) -> Column:
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         flat, ends = rows.values.to_numpy(), rows.offsets.to_numpy()
-        return pa.array([coder(path).decode(flat[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
+        return pa.array([decode_ids(flat[a:b], path) for a, b in zip(ends, ends[1:])], pa.string())
 
     return decode(ids)
 

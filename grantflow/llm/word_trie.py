@@ -14,6 +14,7 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterable
 
+MOST_PAIRS = 300_000  # answers about neighbours that are kept between tries
 _NEVER = float("inf")
 
 
@@ -72,6 +73,8 @@ def encode_words(rules: MergeRules, words: Iterable[str]) -> dict[str, bytes]:
     Words enter the trie in sorted order, so nodes are made depth first and a word shares
     with earlier ones just the nodes on the path of the word before it.
     """
+    if len(rules.known) > MOST_PAIRS:
+        rules.known.clear()
     ids, longest, known, neighbours = rules.ids, rules.longest, rules.known, rules.neighbours
     last, begin = [-1], [-1]  # of each node: its last token, and the node where that starts
     path, before, found = [0], "", {}

@@ -53,7 +53,7 @@ def test_texts_get_the_ids_of_the_library(texts):
 
 
 def test_small_stores_and_slices_change_nothing(monkeypatch):
-    monkeypatch.setattr(bpe_text, "MOST_KNOWN", 3)
+    monkeypatch.setattr(bpe_text, "RECENT_CUTS", 3)
     monkeypatch.setattr(bpe_text, "SLICE_CHARS", 10)
     assert [ids.tolist() for ids in coder(path()).encode(TEXTS)] == [expected(t) for t in TEXTS]
 
