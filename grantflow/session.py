@@ -62,11 +62,22 @@ def input_run_dir(spark: SparkSession, kind: str, base: str) -> str:
     return f"{output_root(spark)}/{kind}/{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:16]}"
 
 
-def stream_run_dir(spark: SparkSession, kind: str, base: str, table: str) -> str:
-    """The folder of a stream over one table of a snapshot folder. A stream never rereads a
-    file it has seen, so a table stored as one file gets a new folder when that file changes."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{table}.parquet")
-    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
-    if status.isFile():
-        base = f"{base.rstrip('/')}|{path.getName()}|{status.getLen()}|{status.getModificationTime()}"
-    return input_run_dir(spark, kind, base)
+def stream_run_dir(spark: SparkSession, kind: str, base: str, table: str, reads: tuple[str, ...] = ()) -> str:
+    """The folder of a stream over one table of a snapshot folder that also ``reads`` others.
+
+    A stream never rereads a file it has seen, and what it stored holds for the other tables
+    as they were. So the run starts anew when one of those changes, or the streamed table
+    itself when it is a single file; files added to a folder are read by the same run.
+    """
+    root, conf = base.rstrip("/"), spark._jsc.hadoopConfiguration()
+    seen = [root]
+    for name in (table, *reads):
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}.parquet")
+        files = path.getFileSystem(conf)
+        status = files.getFileStatus(path)
+        if status.isFile():
+            seen.append(f"{name}|{status.getLen()}|{status.getModificationTime()}")
+        elif name != table:
+            parts = files.listStatus(path)
+            seen += sorted(f"{name}/{p.getPath().getName()}|{p.getLen()}|{p.getModificationTime()}" for p in parts)
+    return input_run_dir(spark, kind, "\n".join(seen))

@@ -152,7 +152,9 @@ class Snapshot:
         def load(name: str) -> DataFrame:
             return frames[name] if name in frames else parent.table(name)
 
-        return Snapshot(self.spark, load, self.settings)
+        other = Snapshot(self.spark, load, self.settings)
+        other._counts = {name: rows for name, rows in self._counts.items() if name not in frames}
+        return other
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:

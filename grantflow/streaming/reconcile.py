@@ -26,16 +26,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantflow.operators.catalog import membership_edges
+from grantflow.operators.desired import service_role_names
 from grantflow.operators.history import RULE_KEY
 from grantflow.operators.sync import AppliedCatalog, catalog_snapshot, sync_change_set
 from grantflow.session import stream_run_dir
 from grantflow.sources.tables import Snapshot, load_snapshot
+from grantflow.streaming.access_state import AccessState
 from grantflow.streaming.sources import read_table_stream
 
 STATE_SCHEMA = (
     "service_id bigint, service_endpoint_uri string, login string, translated_login string, "
     "ts timestamp, change_id bigint, op string, batch_id bigint"
 )
+# What a change set depends on besides the feed.
+SYNC_TABLES = (
+    "authentication_rules", "impersonation_rules", "device_rules", "services", "db_roles", "role_members", "name_patterns",
+)
 CHANGE_SCHEMA = "step int, action string, target string, grantee string, batch_id bigint"
 
 
@@ -85,6 +91,10 @@ class ReconcileStreamRun:
     def rule_updates(self) -> str:
         return f"{self.root}/rule_updates"
 
+    @property
+    def access(self) -> str:
+        return f"{self.root}/access"
+
     @property
     def change_sets(self) -> str:
         return f"{self.root}/change_sets"
@@ -133,15 +143,53 @@ def catalog_after(snap: Snapshot, changes: DataFrame) -> AppliedCatalog:
     return AppliedCatalog(roles=roles, edges=edges.select("role_name", "member_name"))
 
 
-def process_batch(snap: Snapshot, run: ReconcileStreamRun, updates: DataFrame, batch_id: int) -> None:
-    """Write a batch's updated rules and the change set that they call for."""
-    spark = snap.spark
-    updates.write.mode("overwrite").parquet(f"{run.rule_updates}/batch_id={batch_id}")
+def full_change_set(snap: Snapshot, run: ReconcileStreamRun, batch_id: int) -> tuple[Snapshot, DataFrame]:
+    """The rules after a batch with the catalog before it, and the sync of all their users."""
     current = snap.replace(authentication_rules=final_rules(snap, run, batch_id))
     if batch_id > 0:
-        earlier = _written(spark, run.change_sets, CHANGE_SCHEMA).where(F.col("batch_id") < batch_id)
+        earlier = _written(snap.spark, run.change_sets, CHANGE_SCHEMA).where(F.col("batch_id") < batch_id)
         current = catalog_snapshot(current, catalog_after(snap, earlier).checkpointed())
-    sync_change_set(current).write.mode("overwrite").parquet(f"{run.change_sets}/batch_id={batch_id}")
+    return current, sync_change_set(current)
+
+
+def _own_roles(snap: Snapshot, run: ReconcileStreamRun, batch_id: int) -> DataFrame:
+    """The services' own roles that exist before a batch."""
+    services = service_role_names(snap)
+    own = services.select(F.explode(F.array("service_user_role", "service_assumable_role")).alias("rolname")).distinct()
+    turns = _written(snap.spark, run.change_sets, CHANGE_SCHEMA).where(
+        (F.col("batch_id") < batch_id) & F.col("action").isin("CREATE_ROLE", "DROP_ROLE")
+    ).select(F.col("target").alias("rolname"), F.struct("batch_id", "step").alias("at"), "action")
+    never = F.lit(None).cast("struct<batch_id:bigint,step:int>").alias("at")
+    return (
+        snap.db_roles.select("rolname", never, F.lit("CREATE_ROLE").alias("action")).unionByName(turns)
+        .join(snap.small(own), "rolname", "left_semi")
+        .groupBy("rolname").agg(F.max(F.struct("at", "action"))["action"].alias("action"))
+        .where("action = 'CREATE_ROLE'").select("rolname")
+    )
+
+
+def process_batch(snap: Snapshot, run: ReconcileStreamRun, updates: DataFrame, batch_id: int) -> None:
+    """Write a batch's updated rules and the change set that they call for.
+
+    The first two batches sync all users, later ones those that they touch: the second also
+    stores what that takes (``access_state``), so a feed read in one go doesn't pay for it.
+    """
+    spark, state = snap.spark, AccessState(snap, run.access)
+    updates.write.mode("overwrite").parquet(f"{run.rule_updates}/batch_id={batch_id}")
+    stored, out = spark.read.parquet(f"{run.rule_updates}/batch_id={batch_id}"), f"{run.change_sets}/batch_id={batch_id}"
+    touched = None
+    if batch_id > 1:
+        last = _written(spark, run.change_sets, CHANGE_SCHEMA).where(F.col("batch_id") == batch_id - 1)
+        if not state.reaches_beyond(last):
+            touched = state.advance(_own_roles(snap, run, batch_id).checkpoint(), stored, last, batch_id)
+    if touched is None:
+        current, changes = full_change_set(snap, run, batch_id)
+        changes.write.mode("overwrite").parquet(out)
+        if batch_id > 0:
+            state.start(current, spark.read.parquet(out), batch_id)
+    else:
+        touched.change_set().write.mode("overwrite").parquet(out)
+        touched.store(spark.read.parquet(out), batch_id)
 
 
 def run_reconcile_stream(
@@ -183,7 +231,7 @@ def batch_change_sets(spark: SparkSession, run: ReconcileStreamRun) -> DataFrame
 def stream_reconcile(spark: SparkSession, base: str) -> DataFrame:
     """Fold the stored feed as a stream into the login rule table; return the final table."""
     snap = load_snapshot(spark, base)
-    run = ReconcileStreamRun(stream_run_dir(spark, "stream-reconcile", base, "entitlement_changes"))
+    run = ReconcileStreamRun(stream_run_dir(spark, "stream-reconcile", base, "entitlement_changes", SYNC_TABLES))
     run_reconcile_stream(snap, base, run)
     return final_rules(snap, run)
 
@@ -191,6 +239,6 @@ def stream_reconcile(spark: SparkSession, base: str) -> DataFrame:
 def stream_batch_change_sets(spark: SparkSession, base: str) -> DataFrame:
     """The change set emitted for each micro-batch of the folded feed."""
     snap = load_snapshot(spark, base)
-    run = ReconcileStreamRun(stream_run_dir(spark, "stream-reconcile", base, "entitlement_changes"))
+    run = ReconcileStreamRun(stream_run_dir(spark, "stream-reconcile", base, "entitlement_changes", SYNC_TABLES))
     run_reconcile_stream(snap, base, run)
     return batch_change_sets(spark, run)

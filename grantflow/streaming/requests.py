@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantflow.operators.requests import entitled_endpoints, label_requests
@@ -18,6 +18,9 @@ from grantflow.session import stream_run_dir
 from grantflow.sources.tables import Snapshot, load_snapshot
 from grantflow.streaming.sources import read_table_stream
 
+# Desired access, which decides verdicts.
+RULE_TABLES = ("authentication_rules", "impersonation_rules", "device_rules", "services", "service_endpoints")
+
 
 def _written_batches(stream: DataFrame, out: str, per_batch: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Write each micro-batch's rows under its batch id and return all that are written."""
@@ -54,6 +57,12 @@ def run_request_audit_stream(
     )
 
 
+def _utc_hour(time: str) -> Column:
+    """The start of a time's UTC hour, whatever the session's time zone."""
+    seconds = F.unix_seconds(time)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+
+
 def run_request_volume_stream(
     snap: Snapshot, log_base: str, out: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -62,7 +71,7 @@ def run_request_volume_stream(
     stream = read_table_stream(snap.spark, log_base, "api_requests", max_files_per_trigger)
     rows = _written_batches(
         stream.where(F.col("ts").isNotNull()).select(
-            "request_id", "audience", F.date_trunc("hour", "ts").alias("window_start")
+            "request_id", "audience", _utc_hour("ts").alias("window_start")
         ),
         f"{out}/hours",
         lambda df: df.distinct(),
@@ -74,7 +83,8 @@ def run_request_volume_stream(
 
 
 def streaming_request_audit(spark: SparkSession, base: str) -> DataFrame:
-    return run_request_audit_stream(load_snapshot(spark, base), base, stream_run_dir(spark, "request-audit", base, "api_requests"))
+    out = stream_run_dir(spark, "request-audit", base, "api_requests", RULE_TABLES)
+    return run_request_audit_stream(load_snapshot(spark, base), base, out)
 
 
 def request_volume_windows(spark: SparkSession, base: str) -> DataFrame:

@@ -20,6 +20,7 @@ from grantflow.sources.tables import load_snapshot, table_schema
 from grantflow.streaming import reconcile
 from grantflow.streaming import requests as stream_requests
 from grantflow.streaming.sources import read_table_stream
+from tests import fixture
 
 
 def _split_copy(spark, src_base: str, name: str, parts: int) -> str:
@@ -90,6 +91,83 @@ def test_stream_fold_equals_batch_fold_and_replay(spark, data_root):
     assert _rows(reconcile.final_rules(snap, run)) == before
 
 
+def test_each_batch_equals_a_full_sync(spark, data_root, monkeypatch):
+    base = os.path.join(data_root, "odd")
+    snap = load_snapshot(spark, base)
+    run = reconcile.ReconcileStreamRun(tempfile.mkdtemp(prefix="grantflow-run-"))
+    synced, full = [], reconcile.full_change_set
+
+    def counted(snap, run, batch_id):
+        synced.append(batch_id)
+        return full(snap, run, batch_id)
+
+    monkeypatch.setattr(reconcile, "full_change_set", counted)
+    feed = _split_copy(spark, base, "entitlement_changes", 4)
+    reconcile.run_reconcile_stream(snap, feed, run, max_files_per_trigger=1)
+    assert synced == [0, 1]  # later batches look at the users that they touch
+    for batch_id in (2, 3):
+        changes = spark.read.parquet(f"{run.change_sets}/batch_id={batch_id}")
+        assert _rows(changes) == _rows(full(snap, run, batch_id)[1]) and changes.count()
+
+
+# Invented rules: service b loses its last user and gets its first unnamed one, cy becomes the
+# first user of service c, and a user carries the name of a service's own role.
+TURNS = [
+    [("add", 1, "ann", "ann")],
+    [("add", 1, "bob", "bob"), ("add", 2, "ann", "p_ann")],
+    [("remove", 2, "ann", "p_ann")],
+    [("add", 3, "cy", "cy"), ("remove", 1, "bob", "bob")],
+    [("add", 2, "x", None), ("add", 2, "dee", "p_dee")],
+    [("remove", 2, "x", None)],
+    [("add", 1, "c", "c_gateway_users")],
+    [("add", 3, "eve", "eve"), ("remove", 1, "c", "c_gateway_users")],
+    [("remove", 3, "eve", "eve"), ("remove", 2, "dee", "p_dee")],
+]
+
+
+def test_turns_of_a_service_reach_all_its_users(spark):
+    names = [f"{s}_gateway_{r}" for s in "abc" for r in ("users", "assumable_role")] + ["p_old", "ann", "zoe"]
+    oid = {name: i for i, name in enumerate(names, 1)}
+    snap = fixture.snapshot(
+        spark,
+        services=[(1, "a", None), (2, "b", None), (3, "c", None)],
+        db_roles=[(i, name) for name, i in oid.items()],
+        role_members=[(oid[r], oid[m], 1, False) for r, m in (
+            ("c_gateway_users", "zoe"), ("zoe", "c_gateway_assumable_role"), ("b_gateway_users", "zoe"), ("a_gateway_users", "zoe"),
+        )],
+        name_patterns=[("^p_",)],
+        impersonation_rules=[],
+        device_rules=[],
+    )
+    run = reconcile.ReconcileStreamRun(tempfile.mkdtemp(prefix="grantflow-run-"))
+    found = []
+    schema = "op string, service_id bigint, login string, translated_login string"
+    for batch_id, turns in enumerate(TURNS):
+        updates = spark.createDataFrame(turns, schema).select(
+            "service_id", F.lit("/v1").alias("service_endpoint_uri"), "login", "translated_login",
+            F.timestamp_seconds(F.lit(batch_id)).alias("ts"), F.lit(batch_id).cast("bigint").alias("change_id"), "op",
+        )
+        reconcile.process_batch(snap, run, updates, batch_id)
+        changes = spark.read.parquet(f"{run.change_sets}/batch_id={batch_id}")
+        found.append(_rows(changes))
+        assert found[-1] == _rows(reconcile.full_change_set(snap, run, batch_id)[1]), batch_id
+    # cy opens service c, where zoe has grants that nobody gave a rule for
+    assert (5, "REVOKE", "c_gateway_users", "zoe") in found[3] and (4, "REVOKE", "zoe", "c_gateway_assumable_role") in found[3]
+
+
+def test_changed_rules_start_streams_anew(spark, data_root, tmp_path):
+    for name in os.listdir(os.path.join(data_root, "sf0.001")):
+        os.symlink(os.path.join(data_root, "sf0.001", name), tmp_path / name)
+    before = stream_requests.streaming_request_audit(spark, str(tmp_path)).where("verdict = 'allowed'").count()
+    sets = reconcile.stream_batch_change_sets(spark, str(tmp_path)).where("action = 'GRANT'").count()
+    for name in ("authentication_rules", "impersonation_rules", "device_rules"):
+        (tmp_path / f"{name}.parquet").unlink()
+        spark.createDataFrame([], table_schema(name)).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert before and stream_requests.streaming_request_audit(spark, str(tmp_path)).where("verdict = 'allowed'").count() == 0
+    left = reconcile.stream_batch_change_sets(spark, str(tmp_path)).where("action = 'GRANT'").count()
+    assert 0 < left < sets  # only the feed's own rules grant now
+
+
 def test_late_older_add_never_restores_a_removal(spark):
     rule = (1, "/a/v1", "ann", "p_ann")
     base_rules = spark.createDataFrame([rule], table_schema("authentication_rules"))
