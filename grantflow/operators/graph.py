@@ -1,17 +1,15 @@
 """Reachability over directed graphs stored as edge DataFrames.
 
-Role grants and nested account collections are both directed graphs with cycles. The
-closure is computed breadth first: each round joins the newest frontier with the edges
-and keeps only pairs not reached before, so every pair is found once, at its shortest
-depth, and a cycle ends the search instead of looping. Each level is checkpointed to
-the session's checkpoint folder, which keeps the plan of later rounds short and lets a
-lost executor recompute from the last level rather than from the start.
+Role grants and nested account collections are both directed graphs with cycles. Chains are
+found by doubling: once all pairs up to a length are known, a longer chain is one of exactly
+that length followed by a known one. A nesting a thousand levels deep so takes ten rounds, and
+a cycle ends the search instead of looping. Each round is checkpointed to the session's
+checkpoint folder, which keeps the plan of later rounds short and lets a lost executor
+recompute from the last round rather than from the start.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,40 +20,30 @@ def shortest_paths(edges: DataFrame, src: str = "src", dst: str = "dst") -> Data
     ``edges`` has columns ``src`` and ``dst`` (NULL ends are ignored). A node pairs with
     itself only when it lies on a cycle. Returns columns ``src, dst, depth`` (int).
     """
-    e = (
+    pairs = (
         edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
         .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
         .distinct()
+        .withColumn("depth", F.lit(1))
         .checkpoint()
     )
-    levels = [e.withColumn("depth", F.lit(1))]
-    frontier = e
-    depth = 1
+    length = 1
     while True:
-        depth += 1
-        step = (
-            frontier.alias("f")
-            .join(e.alias("e"), F.col("f.dst") == F.col("e.src"))
-            .select(F.col("f.src").alias("src"), F.col("e.dst").alias("dst"), F.lit(depth).alias("depth"))
+        # Every pair up to ``length`` is known; the farthest of them lead on.
+        heads = pairs.where(F.col("depth") == length)
+        if heads.isEmpty():
+            return pairs
+        longer = heads.alias("a").join(pairs.alias("b"), F.col("a.dst") == F.col("b.src")).select(
+            "a.src", "b.dst", (F.col("a.depth") + F.col("b.depth")).alias("depth")
         )
-        # One aggregation over all pairs so far finds the new ones, however deep the search.
-        new = (
-            reduce(DataFrame.unionByName, levels, step)
-            .groupBy("src", "dst").agg(F.min("depth").alias("depth"))
-            .where(F.col("depth") == depth)
-            .select("src", "dst")
-            .checkpoint()
-        )
-        if new.isEmpty():
-            break
-        levels.append(new.withColumn("depth", F.lit(depth)))
-        frontier = new
-    return reduce(DataFrame.unionByName, levels).withColumn("depth", F.col("depth").cast("int"))
+        pairs = pairs.unionByName(longer).groupBy("src", "dst").agg(F.min("depth").alias("depth")).checkpoint()
+        length *= 2
 
 
-def edges_between_cycles(edges: DataFrame) -> DataFrame:
+def edges_between_cycles(edges: DataFrame, worthwhile: float = 0.0) -> DataFrame:
     """The edges ``(src, dst)`` that can lie on a cycle: nodes without an edge in or without
-    one out are removed until every node left has both."""
+    one out are removed until every node left has both, or until a round removes less than the
+    ``worthwhile`` share of edges (a long chain loses only its ends in each)."""
     edges = edges.distinct().checkpoint()
     left = edges.count()
     while left:
@@ -67,6 +55,6 @@ def edges_between_cycles(edges: DataFrame) -> DataFrame:
             .checkpoint()
         )
         left = edges.count()
-        if left == before:
+        if left == before or before - left < worthwhile * before:
             break
     return edges

@@ -249,3 +249,13 @@ def test_long_chain_and_cycle_search(spark):
     assert paths[0, 25] == 25 and paths[100, 100] == 3 and (25, 0) not in paths
     assert sum(1 for a, b in paths if a < 100) == 25 * 26 // 2
     assert {tuple(r) for r in edges_between_cycles(edges).collect()} == {(100, 101), (101, 102), (102, 100)}
+
+
+def test_collections_nested_a_thousand_deep(spark):
+    # a chain of 1,000 collections whose last one closes a cycle back to number 990
+    links = [(i, i + 1) for i in range(1_000)] + [(1_000, 990)]
+    rows = [(a, None, "team", b, None) for a, b in links] + [(i, None, "team", None, f"user{i}") for i in (0, 500, 1_000)]
+    snap = fixture.snapshot(spark, collection_members=rows)
+    got = {tuple(r) for r in rules.expand_collections(snap).collect()}
+    assert got == {(i, f"user{u}") for i in range(1_001) for u in (0, 500, 1_000) if i <= u}
+    assert {tuple(r) for r in rules.collection_cycles(snap).collect()} == {(i, 11) for i in range(990, 1_001)}
