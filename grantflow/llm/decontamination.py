@@ -9,7 +9,9 @@ of a window in them are found first; then all of their windows are compared.
 
 A document is contaminated by an item when at least ``COVERAGE`` of the item's windows
 occur in it, or of those that have a template. An item shorter than a window is one window
-of its own length. Punctuation and white space don't count, nor does case, except that names
+of its own length, matched by its plain words only, as so few words fit many texts once
+their names are open. Below ``FEWEST_WORDS`` words an item says too little to be recognised
+within a text ("Paris") and matches nothing. Punctuation and white space don't count, nor does case, except that names
 are told by their capitals: a copy with other names in lower case keeps only the windows
 without names. Null, empty and wordless texts match nothing. Everything runs in DataFrame functions.
 """
@@ -27,6 +29,7 @@ WINDOW = 8
 STRIDE = 2
 PROBE = WINDOW - STRIDE + 1
 COVERAGE = 0.3
+FEWEST_WORDS = 3
 # A window has a template if at most half of its words are placeholders; one with more says
 # too little about its text and is matched by its plain words only.
 SLOT_SHARE = 0.5
@@ -58,9 +61,14 @@ def marked_text(text: Column) -> Column:
     return F.trim(F.regexp_replace(out, rf"[^\p{{L}}\p{{N}}{NAME}{NUMBER}{UNIT}]+", " "))
 
 
+def _hashed(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
 def _word_lists(table: DataFrame) -> DataFrame:
     """The texts with words as three arrays beside the other columns: ``marked`` words with
-    their placeholders, ``template`` with only the placeholder in a slot, ``plain`` words."""
+    their placeholders, and hashes of ``template`` words, only the placeholder in a slot, and
+    of ``plain`` words."""
     others = [c for c in table.columns if c != "text"]
     plain = F.col("all")
     for slot in (NAME, NUMBER, UNIT):
@@ -68,8 +76,8 @@ def _word_lists(table: DataFrame) -> DataFrame:
     return table.select(*others, marked_text(F.col("text")).alias("all")).where("all <> ''").select(
         *others,
         F.split("all", " ").alias("marked"),
-        F.split(F.regexp_replace("all", f"([{NAME}{NUMBER}{UNIT}])[^ ]*", "$1"), " ").alias("template"),
-        F.split(plain, " ").alias("plain"),
+        _hashed(F.split(F.regexp_replace("all", f"([{NAME}{NUMBER}{UNIT}])[^ ]*", "$1"), " ")).alias("template"),
+        _hashed(F.split(plain, " ")).alias("plain"),
     )
 
 
@@ -79,13 +87,9 @@ def _starts(length: int, stride: int = 1) -> Column:
     return F.when(last >= 1, F.sequence(F.lit(1), last, F.lit(stride))).otherwise(F.array().cast("array<int>"))
 
 
-def _probes(length: int, stride: int = 1) -> Column:
-    """Hashes of a text's windows, by template and by plain words."""
-    at = _starts(length, stride)
-    return F.concat(
-        F.transform(at, lambda i: F.xxhash64(F.slice("template", i, length))),
-        F.transform(at, lambda i: F.xxhash64(F.slice("plain", i, length))),
-    )
+def _probes(length: int, words: str, stride: int = 1) -> Column:
+    """Hashes of a text's windows of ``template`` or ``plain`` words."""
+    return F.transform(_starts(length, stride), lambda i: F.xxhash64(F.slice(words, i, length)))
 
 
 def _slotted(at: Column, length: int) -> Column:
@@ -97,11 +101,13 @@ def _slotted(at: Column, length: int) -> Column:
 
 
 def _windows(length: int) -> Column:
-    """All windows of a text as ``(plain, slotted)`` hashes."""
+    """All windows of a text as ``(plain, slotted)`` hashes; short ones have no template."""
+    none = F.lit(None).cast("long")
     return F.transform(
         _starts(length),
         lambda at: F.struct(
-            F.xxhash64(F.slice("plain", at, length)).alias("plain"), _slotted(at, length).alias("slotted")
+            F.xxhash64(F.slice("plain", at, length)).alias("plain"),
+            (_slotted(at, length) if length == WINDOW else none).alias("slotted"),
         ),
     )
 
@@ -110,7 +116,9 @@ def contaminated(space: Workspace, docs: DataFrame, benchmark: DataFrame) -> Dat
     """Rows ``doc_id, content, item_id, coverage``: the share of an item's windows that
     occur in a document, for pairs with at least ``COVERAGE``; ``content`` is the hash of
     the document's text. Items that repeat an id count as one item with all windows."""
-    items = space.save(_word_lists(benchmark.select("item_id", "text")), "items")
+    items = space.save(
+        _word_lists(benchmark.select("item_id", "text")).where(F.size("plain") >= FEWEST_WORDS), "items"
+    )
     short = sorted(
         r[0] for r in items.select(F.size("plain")).where(F.size("plain") < WINDOW).distinct().collect()
     )
@@ -122,13 +130,16 @@ def contaminated(space: Workspace, docs: DataFrame, benchmark: DataFrame) -> Dat
             out = F.when(size == n, hashes(n)).otherwise(out)
         return out
 
+    whole = F.concat(_probes(PROBE, "plain"), _probes(PROBE, "template"))
     probes = space.save(
-        items.select(F.explode(of_own_length(_probes, _probes(PROBE))).alias("hash")).distinct(), "probes"
+        items.select(F.explode(of_own_length(lambda n: _probes(n, "plain"), whole)).alias("hash")).distinct(), "probes"
     )
     content = F.xxhash64("text").alias("content")
     hashes = _word_lists(docs.select("doc_id", content, "text")).select(
         "doc_id", "content",
-        F.explode(F.concat(_probes(PROBE, STRIDE), *[_probes(n) for n in short])).alias("hash"),
+        F.explode(F.concat(
+            _probes(PROBE, "plain", STRIDE), _probes(PROBE, "template", STRIDE), *[_probes(n, "plain") for n in short]
+        )).alias("hash"),
     )
     found = space.save(
         hashes.join(broadcast_if_small(probes), "hash", "left_semi").select("doc_id", "content").distinct(),
@@ -152,9 +163,9 @@ def contaminated(space: Workspace, docs: DataFrame, benchmark: DataFrame) -> Dat
         F.count_distinct(F.when(F.col("templated"), F.col("window"))).alias("templates"),
     )
     suspects = broadcast_if_small(found.toDF("id", "hash"))
-    suspected = docs.join(
-        suspects, docs["doc_id"].eqNullSafe(suspects["id"]) & (F.xxhash64(docs["text"]) == suspects["hash"])
-    ).select(docs["doc_id"], F.col("hash").alias("content"), docs["text"])
+    suspected = docs.select("doc_id", "text").join(
+        suspects, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("hash"))
+    ).select("doc_id", F.col("hash").alias("content"), "text")
     matched = (
         _word_lists(suspected)
         .select("doc_id", "content", F.explode(F.concat(*[_windows(n) for n in [*short, WINDOW]])).alias("w"))

@@ -335,8 +335,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if repeated.isEmpty():
         return firsts
     again = docs.join(
-        broadcast_if_small(repeated.toDF("id", "hash")),
-        docs["doc_id"].eqNullSafe(F.col("id")) & (F.xxhash64(docs["text"]) == F.col("hash")),
+        broadcast_if_small(repeated),
+        docs["doc_id"].eqNullSafe(repeated["doc_id"]) & (F.xxhash64(docs["text"]) == repeated["content"]),
         "left_semi",
     )
     return firsts.union(again.dropDuplicates(["doc_id", "text"]))

@@ -159,7 +159,7 @@ def _lexicon(rows: DataFrame, toxic: int, clean: int) -> tuple[np.ndarray, np.nd
     also = _counted(rows.where("label = 0"), among).toPandas()
     both = often.merge(also, on="mark", how="left", suffixes=("", "_clean")).fillna(0)
     odds = (both["n"] / toxic) / ((both["n_clean"] + 0.5) / clean)
-    both = both[odds >= 10].assign(weight=np.log(odds), mark=lambda b: b["mark"].astype("int64"))
+    both = both.assign(weight=np.log(odds), mark=both["mark"].astype("int64"))[odds >= 10]
     marks = both["mark"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(marks)
     return marks[order], both["weight"].to_numpy()[order]
@@ -236,4 +236,5 @@ def drop_toxic(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents whose score is below one half, with their columns."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     score = fit(Workspace(spark, "toxicity"), docs, labels)
-    return score(docs).where("toxicity < 0.5").select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text")
+    return score(rows).where("toxicity < 0.5").select("doc.*")

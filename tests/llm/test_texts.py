@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from grantflow.llm import shingle_join
 from grantflow.llm.decontamination import contaminated, drop_contaminated
 from grantflow.llm.licenses import license_notices
+from grantflow.llm.shingle_join import drop_near_duplicates
 from grantflow.llm.tables import Workspace, components
-from grantflow.llm.toxicity import fit, toxicity_scores
+from grantflow.llm.toxicity import drop_toxic, fit, toxicity_scores
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -113,6 +114,34 @@ def test_copies_of_short_and_dense_items_are_found_anywhere(spark):
     assert {(r["doc_id"], r["item_id"]): r["coverage"] for r in got} == {(i, i // 4): 1.0 for i in range(12)}
 
 
+def test_short_items_leave_other_texts_alone(spark):
+    # Made up: benchmark answers and questions, and texts that merely sound like them.
+    texts = ["We flew to Paris in May", "They asked me who is Bob", "And who is Ann? I said", "Who is Ann?"]
+    benchmark = spark.createDataFrame([(0, "Paris"), (1, "Who is Ann?")], "item_id long, text string")
+    got = contaminated(Workspace(spark, "test"), documents(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == {(2, 1), (3, 1)}
+
+
+CLASHING = ("id", "hash", "content", "toxicity", "label", "f", "rows", "doc", "row", "plain")
+
+
+@pytest.mark.parametrize("stage", [drop_toxic, drop_near_duplicates, drop_contaminated])
+def test_stages_keep_columns_with_any_name(spark, data_root, stage):
+    base = os.path.join(data_root, "sf0.001")
+    docs = spark.read.parquet(f"{base}/documents.parquet")
+    docs = docs.union(docs.limit(5))
+    expected = stage(spark, docs, base)
+    got = stage(spark, docs.withColumns({name: F.lit(1) for name in CLASHING}), base)
+    assert got.columns == docs.columns + list(CLASHING)
+    assert sorted(map(str, got.select(docs.columns).collect())) == sorted(map(str, expected.collect()))
+
+
+def test_toxicity_without_telling_words(spark):
+    docs = documents(spark, ["the same words"] * 80)
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    assert all(0 <= r["toxicity"] <= 1 for r in fit(Workspace(spark, "test"), docs, labels)(docs).collect())
+
+
 def test_other_names_and_another_case_are_found(spark):
     # Made up: benchmark questions and documents that repeat them.
     apples = "Tom has 5 apples. Tom buys 8 more apples. Tom eats 3 of them. How many are left?"
