@@ -73,7 +73,9 @@ def _word_lists(table: DataFrame) -> DataFrame:
     plain = F.col("all")
     for slot in (NAME, NUMBER, UNIT):
         plain = F.replace(plain, F.lit(slot), F.lit(""))
-    return table.select(*others, marked_text(F.col("text")).alias("all")).where("all <> ''").select(
+    # Asked of the text itself: a condition on its marked words would have them made twice.
+    worded = table.where(F.col("text").rlike(r"[\p{L}\p{N}]"))
+    return worded.select(*others, marked_text(F.col("text")).alias("all")).select(
         *others,
         F.split("all", " ").alias("marked"),
         _hashed(F.split(F.regexp_replace("all", f"([{NAME}{NUMBER}{UNIT}])[^ ]*", "$1"), " ")).alias("template"),
