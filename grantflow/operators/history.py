@@ -76,8 +76,8 @@ def _access_steps(snap: Snapshot) -> DataFrame:
     )
 
 
-def point_in_time_verdicts(snap: Snapshot) -> DataFrame:
-    """One row per request: was its caller entitled when it was made, and if not, when had
+def judged_requests(snap: Snapshot) -> DataFrame:
+    """Each request with ``allowed`` and ``ended_ts``: was its caller entitled when it was made, and if not, when had
     that access ended (NULL if it never existed)?
 
     Rules that let the same name into the same endpoint are merged into one timeline, whose
@@ -92,5 +92,10 @@ def point_in_time_verdicts(snap: Snapshot) -> DataFrame:
     allowed = F.when(F.col("ts").isNotNull(), F.coalesce(F.col("active") > 0, F.lit(False)))
     return (
         requests.join(steps, (F.col("audience") == F.col("uri")) & (F.col("username") == F.col("name")) & during, "left")
-        .select("request_id", allowed.alias("allowed"), F.when(~allowed, F.col("ended")).alias("ended_ts"))
+        .select(*requests.columns, allowed.alias("allowed"), F.when(~allowed, F.col("ended")).alias("ended_ts"))
     )
+
+
+def point_in_time_verdicts(snap: Snapshot) -> DataFrame:
+    """One row per request: request_id, allowed, ended_ts (see ``judged_requests``)."""
+    return judged_requests(snap).select("request_id", "allowed", "ended_ts")

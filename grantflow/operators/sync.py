@@ -358,6 +358,10 @@ def render_statements(changes: DataFrame, keys: list[str] | None = None) -> Data
             F.col("action") == "GRANT_USAGE",
             F.concat(F.lit("GRANT USAGE ON SCHEMA "), t, F.lit(" TO "), g),
         )
+        .when(
+            F.col("action") == "REVOKE_USAGE",
+            F.concat(F.lit("REVOKE USAGE ON SCHEMA "), t, F.lit(" FROM "), g),
+        )
         .when(F.col("action") == "REVOKE", F.concat(F.lit("REVOKE "), t, F.lit(" FROM "), g))
         .when(F.col("action") == "DROP_ROLE", F.concat(F.lit("DROP ROLE "), t))
     )

@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantflow.operators import catalog, desired, drift, history, provision, reports, requests, rules, sync
+from grantflow.operators import catalog, desired, drift, history, provision, reports, requests, reviews, rules, sync
 from grantflow.sources.tables import Snapshot, load_snapshot
 
 
@@ -127,3 +127,10 @@ feed_duplicate_report = over_snapshot(requests.feed_duplicate_report)
 entitlement_history = over_snapshot(history.entitlement_periods)
 late_change_report = over_snapshot(requests.late_change_report)
 entitlement_churn_by_service = over_snapshot(requests.entitlement_churn_by_service)
+
+# Access reviews
+
+explain_access = over_snapshot(reviews.explain_access)
+department_usage = over_snapshot(reviews.department_usage)
+peer_access_review = over_snapshot(reviews.peer_access_review)
+revocation_lag = over_snapshot(reviews.revocation_lag)
