@@ -8,6 +8,7 @@ belong together are published as one version of a store (see
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,14 @@ from pyspark.sql import functions as F
 from grantflow.operators import history, provision, requests, rules, sync
 from grantflow.plans import batch
 from grantflow.session import input_run_dir, new_run_dir
-from grantflow.sources.store import new_version, publish, read_published
+from grantflow.sources.store import (
+    ConflictError,
+    last_number,
+    latest_version,
+    new_version,
+    publish,
+    read_published,
+)
 from grantflow.sources.tables import (
     SNAPSHOT_TABLES,
     Snapshot,
@@ -184,13 +192,14 @@ def point_in_time_audit(spark: SparkSession, base: str) -> DataFrame:
     return write_table(history.point_in_time_verdicts(load_snapshot(spark, base)), out)
 
 
-def publish_registered_rules(snap: Snapshot, new_rows: DataFrame, out: str) -> DataFrame:
+def publish_registered_rules(snap: Snapshot, new_rows: DataFrame, out: str, after: int | None = None) -> DataFrame:
     """Publish a version of the properties table with new rows appended, each with a fresh
     property_id; returns the new rows.
 
     Ids are the current maximum plus one plus a per-row unique offset, so they never
     collide with existing ids; the new rows are stored before they are appended, so their
-    ids do not change if a task is retried.
+    ids do not change if a task is retried. ``after`` is the number of the store's version
+    that the snapshot's properties are (see ``store.publish``).
     """
     spark = snap.spark
     top = snap.properties.agg(F.coalesce(F.max("property_id"), F.lit(0))).scalar()
@@ -199,10 +208,30 @@ def publish_registered_rules(snap: Snapshot, new_rows: DataFrame, out: str) -> D
         (top + F.lit(1) + F.monotonically_increasing_id()).alias("property_id"), *rules.PROPERTY_COLUMNS
     ).write.parquet(staged)
     fresh = spark.read.parquet(staged)
-    publish(spark, out, {"properties": snap.properties.unionByName(fresh)})
+    publish(spark, out, {"properties": snap.properties.unionByName(fresh)}, after=after)
     return fresh.select(*rules.PROPERTY_COLUMNS)
 
 
+def append_registered_rules(snap: Snapshot, register: Callable[[Snapshot], DataFrame], store: str) -> DataFrame:
+    """Register rules in a store of properties that other jobs append to as well.
+
+    ``register`` gives the new rows for the properties as they are: the store's latest
+    version, or the snapshot's own table while the store is empty. When another writer
+    publishes first, the rows are worked out again on its version, so no row is lost, none
+    registered twice, and no id used twice.
+    """
+    while True:
+        number = last_number(snap.spark, store)
+        current = snap
+        if number:
+            version = latest_version(snap.spark, store, number)
+            current = snap.replace(properties=read_published(snap.spark, store, "properties", version))
+        try:
+            return publish_registered_rules(current, register(current), store, after=number)
+        except ConflictError:
+            continue
+
+
 def register_login_rules(spark: SparkSession, base: str) -> DataFrame:
     """Register login rules for the departments and publish the longer properties table."""
     out = new_run_dir(spark, "properties")

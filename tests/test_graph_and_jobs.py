@@ -14,7 +14,7 @@ from grantflow.functions.posix_regex import translate
 from grantflow.operators import desired, drift, reports, requests, rules, sync
 from grantflow.operators.graph import edges_between_cycles, shortest_paths
 from grantflow.plans import runs
-from grantflow.sources.store import read_published
+from grantflow.sources.store import ConflictError, publish, read_published
 from grantflow.sources.tables import SchemaMismatchError, Snapshot, load_snapshot, read_table_checked
 from tests import fixture
 from tests.compare import duckdb_rows
@@ -259,3 +259,28 @@ def test_collections_nested_a_thousand_deep(spark):
     got = {tuple(r) for r in rules.expand_collections(snap).collect()}
     assert got == {(i, f"user{u}") for i in range(1_001) for u in (0, 500, 1_000) if i <= u}
     assert {tuple(r) for r in rules.collection_cycles(snap).collect()} == {(i, 11) for i in range(990, 1_001)}
+
+
+def test_concurrent_appends_lose_nothing_and_share_no_id(spark, data_root, tmp_path):
+    snap, store = load_snapshot(spark, os.path.join(data_root, "sf0.001")), str(tmp_path / "properties")
+    built_on = []
+
+    def logins(current):
+        return rules.register_login_rules(current, "department", 1, '{"method":"negotiate"}')
+
+    def devices(current):
+        if not built_on:  # another job registers the same logins and more while this one works
+            runs.append_registered_rules(snap, logins, store)
+            runs.append_registered_rules(snap, lambda c: rules.register_login_rules(c, "team", 1, "{}"), store)
+        built_on.append(current.properties.count())
+        return rules.register_device_rules(current, [1, 2], 1, '{"role":"r"}').unionByName(logins(current))
+
+    runs.append_registered_rules(snap, devices, store)
+    expected = logins(snap).count() + rules.register_login_rules(snap, "team", 1, "{}").count()
+    stored = read_published(spark, store, "properties")
+    assert built_on == [snap.properties.count(), snap.properties.count() + expected]
+    expected += rules.register_device_rules(snap, [1, 2], 1, "{}").count()
+    assert stored.count() == snap.properties.count() + expected
+    assert stored.select("property_id").distinct().count() == stored.count()
+    with pytest.raises(ConflictError):
+        publish(spark, store, {"properties": stored}, after=1)
