@@ -61,12 +61,14 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     least = np.minimum.reduceat(shingles * seed, firsts)
                     sign[of[firsts], k] = mixed(least) >> np.uint64(32)
             keys += [k.tobytes() if k.any() else None for k in key]
-            signs += [s.tobytes() for s in sign]
+            # High halves first, so that half of a signature is a plain prefix of it.
+            signs += [s.tobytes() for s in np.stack([sign >> 16, sign & 0xFFFF], 1).astype(np.uint16)]
         yield batch[["doc_id", "content", "chars"]].assign(key=keys, sign=signs)
 
 
 def _coordinates(sign: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(sign), np.uint32).reshape(-1, COORDINATES)
+    halves = np.frombuffer(b"".join(sign), np.uint16).reshape(-1, 2, COORDINATES).astype(np.uint32)
+    return halves[:, 0] << 16 | halves[:, 1]
 
 
 def _choose(node: np.ndarray, signs: np.ndarray, again: bool) -> np.ndarray:
@@ -111,7 +113,9 @@ def _compare_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Estimate the similarity of all texts that share a small node; each text that is
     near or above the threshold to another one is handed the first text it connects to."""
     for rows in whole_groups(batches, "node"):
-        node, signs = rows["node"].to_numpy(), _coordinates(rows["sign"])
+        node = rows["node"].to_numpy()
+        # Halves of the coordinates say as much: they agree by chance once in 65,536 times.
+        signs = np.frombuffer(b"".join(rows["half"]), np.uint16).reshape(-1, COORDINATES)
         a, b, sure = [], [], np.zeros(len(rows), bool)
         for step in range(1, NODE_TEXTS):
             at = np.flatnonzero(node[step:] == node[:-step])
@@ -138,6 +142,7 @@ def _compare_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _candidates(space: Workspace, sketches: DataFrame) -> DataFrame:
     """Links ``(a, b)`` that connect the texts some run finds similar by signature."""
     links, start = [], 0
+    half = F.substring("sign", 1, 2 * COORDINATES).alias("half")
     while True:
         runs = range(start, start + RUNS)
         start += RUNS
@@ -149,20 +154,22 @@ def _candidates(space: Workspace, sketches: DataFrame) -> DataFrame:
             sized = nodes.join(broadcast_if_small(sizes), "node")
             small = sized.where(F.col("count") <= NODE_TEXTS).join(sketches, "key")
             links.append(space.save(
-                dealt_by(small.select("run", "node", "key", "sign"), "node").mapInPandas(
+                dealt_by(small.select("run", "node", "key", half), "node").mapInPandas(
                     _compare_nodes, "run int, a binary, b binary, sure boolean"
                 ),
                 "links",
             ))
             large = sized.where(F.col("count") > NODE_TEXTS).select("run", "node", "key")
             if sizes.where(F.col("count") > NODE_TEXTS).isEmpty():
+                space.drop(nodes, sizes)
                 break
             if level == MOST_LEVELS - 1:
                 # Texts that still share a node agree almost everywhere: one group.
                 first = space.save(large.groupBy("node").agg(F.min("key").alias("b")), "first")
-                links.append(large.join(first, "node").select(
+                links.append(space.save(large.join(first, "node").select(
                     "run", F.col("key").alias("a"), "b", F.lit(True).alias("sure")
-                ))
+                ), "links"))
+                space.drop(nodes, sizes, first)
                 break
             parents, nodes = nodes, space.save(
                 large.join(sketches, "key").select("run", "node", "key", "sign").mapInPandas(
@@ -181,7 +188,9 @@ def _candidates(space: Workspace, sketches: DataFrame) -> DataFrame:
         )
         missed = (1 - both / max(one, 1)) * (1 - both / max(two, 1))
         if missed <= 1 - RECALL or start >= MOST_ROUNDS * RUNS:
-            return found.select("a", "b").distinct()
+            candidates = space.save(found.select("a", "b").distinct(), "candidates")
+            space.drop(*links)
+            return candidates
 
 
 def _compare_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -251,9 +260,16 @@ def shingle_classes(space: Workspace, docs: DataFrame) -> DataFrame:
         ),
         "texts",
     )
-    groups = components(space, _candidates(space, texts.select("key", "sign")))
-    groups = groups.select(F.col("node").alias("key"), F.col("root").alias("grp"))
-    grouped = space.save(groups.join(texts.drop("sign"), "key"), "grouped")
+    # Signatures make up most of what is stored; tables go once nothing reads them any more.
+    signed, signed_rows = texts, rows
+    rows = space.save(rows.select("doc_id", "content", "key"), "documents")
+    texts = space.save(texts.drop("sign"), "named")
+    space.drop(signed_rows)
+    candidates = _candidates(space, signed.select("key", "sign"))
+    space.drop(signed)
+    groups = components(space, candidates).select(F.col("node").alias("key"), F.col("root").alias("grp"))
+    grouped = space.save(groups.join(texts, "key"), "grouped")
+    space.drop(candidates)
     blocks = grouped.groupBy("grp").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("chars") / BLOCK_CHARS)).cast("int").alias("blocks")
     )
@@ -280,6 +296,7 @@ def shingle_classes(space: Workspace, docs: DataFrame) -> DataFrame:
     links = space.save(
         dealt_by(cells, "cell").mapInPandas(_compare_cells, "a binary, b binary, n long"), "links"
     )
+    space.drop(grouped, members)
     near = space.save(links.groupBy("a").agg(F.sum("n").alias("n")), "near")
     classes = (
         texts.select("key", "first", "copies")
@@ -300,6 +317,7 @@ def shingle_classes(space: Workspace, docs: DataFrame) -> DataFrame:
     result = space.save(
         classes.join(first, "root").select("key", "n_links", "class_id", "first_content", "first_key"), "result"
     )
+    space.drop(texts, links, near, classes, first)
     is_first = (
         (F.col("row.key") == F.col("first_key"))
         & (F.col("row.content") == F.col("first_content"))
