@@ -26,5 +26,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     space = Workspace(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
-        docs = space.save(stage(spark, docs, sf_dir), f"stage-{number}")
+        done = space.save(stage(spark, docs, sf_dir), f"stage-{number}")
+        space.drop(docs)
+        docs = done
     return docs
