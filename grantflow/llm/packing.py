@@ -36,6 +36,7 @@ RARE_FROM = 5_000
 QUERY_TERMS = 24
 # How many of the best neighbours may be passed over for one that fits whole.
 LOOK = 8
+ENCODED_ROWS = 1_000  # documents whose ids a task holds at once while it encodes
 K1, B = 1.2, 0.75
 
 
@@ -45,14 +46,18 @@ def _encode(path: str, end_id: int):
         kind = "<u2" if tokens.ids <= 1 << 16 else "<u4"
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            ids = [np.frombuffer(tokens.encode(t) + end, "<u4") for t in batch["text"]]
-            sketch = [mixed(np.unique(i[i >= RARE_FROM]).astype(np.uint64)).min(initial=2**64 - 1) for i in ids]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"],
-                "ids": [i.astype(kind).tobytes() for i in ids],
-                "n": [len(i) for i in ids],
-                "sketch": np.array(sketch, np.uint64).view(np.int64),
-            })
+            for at in range(0, len(batch), ENCODED_ROWS):
+                rows, ids, sketch = batch.iloc[at:at + ENCODED_ROWS], [], []
+                for text in rows["text"]:
+                    found = np.frombuffer(tokens.encode(text) + end, "<u4")
+                    sketch.append(mixed(np.unique(found[found >= RARE_FROM]).astype(np.uint64)).min(initial=2**64 - 1))
+                    ids.append(found.astype(kind).tobytes())
+                yield pd.DataFrame({
+                    "doc_id": rows["doc_id"].to_numpy(),
+                    "ids": ids,
+                    "n": [len(i) // np.dtype(kind).itemsize for i in ids],
+                    "sketch": np.array(sketch, np.uint64).view(np.int64),
+                })
 
     return encode
 

@@ -13,8 +13,9 @@ import numpy as np
 from tokenizers import Tokenizer
 
 _PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
-# Pieces kept by each worker; the store starts afresh when it is full.
-MOST_PIECES = 600_000
+# New pieces after which a worker forgets the ids of those that it hasn't met again.
+RECENT_PIECES = 240_000
+_UNKNOWN = object()
 
 
 def _byte_letters() -> dict[int, int]:
@@ -34,6 +35,7 @@ class PieceEncoder(dict):
         self._model = self._tokenizer.model
         self._letters = _byte_letters()
         self._tails: dict[str, bytes] = {}
+        self._older: dict[str, bytes | None] = {}
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self.ids = self._tokenizer.get_vocab_size()
         self._spaces = bool(self._plain(" "))
@@ -73,12 +75,22 @@ class PieceEncoder(dict):
     def _tail(self, marks: str) -> bytes:
         """Ids of punctuation that follows a word."""
         if marks not in self._tails:
-            if len(self._tails) >= MOST_PIECES:
+            if len(self._tails) >= RECENT_PIECES:
                 self._tails.clear()
             self._tails[marks] = self._plain(marks)
         return self._tails[marks]
 
     def __missing__(self, piece: str) -> bytes | None:
+        ids = self._older.get(piece, _UNKNOWN)
+        if ids is _UNKNOWN:
+            ids = self._piece(piece)
+        if len(self) >= RECENT_PIECES:
+            self._older = self.copy()
+            self.clear()
+        self[piece] = ids
+        return ids
+
+    def _piece(self, piece: str) -> bytes | None:
         if not self._spaces:
             ids = self._ids(piece, "") if piece else b""
         elif piece[:1] == "\n" and piece[1:2].strip() and not piece[-1].isspace():
@@ -87,9 +99,6 @@ class PieceEncoder(dict):
             ids = self._ids(piece, " ")
         else:
             ids = None  # a run of white space: its pieces depend on each other
-        if len(self) >= MOST_PIECES:
-            self.clear()
-        self[piece] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
