@@ -279,11 +279,12 @@ def shingle_classes(space: Workspace, docs: DataFrame) -> DataFrame:
         ),
         "members",
     )
-    # Every pair of blocks of a group meets in one cell.
+    # Every pair of blocks of a group meets in one cell. Few texts have candidates: while these
+    # fit a broadcast, the others aren't shuffled.
     cells = (
         docs.select("doc_id", "text")
         .join(
-            members,
+            broadcast_if_small(members),
             docs["doc_id"].eqNullSafe(members["first.doc_id"])
             & (F.xxhash64(docs["text"]) == members["first.content"]),
         )
