@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantflow.operators.history import judged_requests
+from grantflow.operators.requests import deal_requests
 from grantflow.operators.rules import (
     LOGIN_RULE,
     collection_distances,
@@ -49,22 +50,28 @@ def department_usage(snap: Snapshot) -> DataFrame:
     under a NULL one.
 
     The log is first counted by caller and endpoint, so requests themselves are never joined.
+    Callers of the same departments are then counted together, so a caller who stands for many
+    accounts, and so for most departments, isn't spread out over all of them in one task.
     """
-    calls = (
-        snap.api_requests.select("request_id", "username", "audience").distinct()
-        .groupBy("username", "audience").agg(F.count("*").alias("requests"))
-    )
+    log = deal_requests(snap, "username", "audience")
+    calls = log.distinct().groupBy("username", "audience").agg(F.count("*").alias("requests"))
     departments = snap.collection_members.where("account_collection_type = 'department'").select("account_collection_id")
     accounts = (
         collection_distances(snap).join(departments.distinct(), "account_collection_id", "left_semi")
         .join(direct_logins(snap), "reached_id").select("account_collection_id", "login")
     )
     names = snap.authentication_rules.select("login", F.col("translated_login").alias("username")).distinct()
-    belongs = accounts.join(names, "login").select("username", "account_collection_id").distinct()
+    belongs = (
+        accounts.join(names, "login")
+        .groupBy("username").agg(F.sort_array(F.collect_set("account_collection_id")).alias("departments"))
+    )
     return (
         calls.join(belongs, "username", "left")
+        .groupBy("departments", "audience")
+        .agg(F.sum("requests").alias("requests"), F.count("username").alias("callers"))
+        .select(F.explode_outer("departments").alias("account_collection_id"), "audience", "requests", "callers")
         .groupBy("account_collection_id", "audience")
-        .agg(F.sum("requests").alias("requests"), F.count_distinct("username").alias("callers"))
+        .agg(F.sum("requests").alias("requests"), F.sum("callers").alias("callers"))
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 
@@ -70,3 +72,10 @@ def assert_same(df: DataFrame, base: str, sql: str) -> int:
             f"{len(g)} rows, expected {len(e)}; missing e.g. {missing}; unexpected e.g. {extra}"
         )
     return len(g)
+
+
+def plan_text(df: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as out:
+        df.explain()
+    return out.getvalue()

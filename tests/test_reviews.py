@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -11,7 +12,7 @@ from grantflow.plans import batch, retirements
 from grantflow.sources.store import read_published
 from grantflow.sources.tables import load_snapshot
 from tests import fixture
-from tests.compare import assert_same
+from tests.compare import assert_same, plan_text
 
 CASES = {
     "explain_access": (batch.explain_access, oracle_sql.EXPLAIN_ACCESS_SQL),
@@ -62,3 +63,15 @@ def test_peers_in_several_teams_count_once(spark):
     access = [(7, "/v1", "ann", "x"), (7, "/v2", "ann", "x"), (7, "/v1", "cy", "y"), (7, "/v1", "dee", "z"), (8, "/v1", "zoe", "q")]
     snap = fixture.snapshot(spark, collection_members=team, authentication_rules=access)
     assert rows(reviews.peer_access_review(snap)) == [(7, "ann", 3, 1), (7, "cy", 3, 1), (7, "dee", 0, 0), (8, "zoe", 0, 0)]
+
+
+def test_department_usage_of_a_caller_in_every_department(spark):
+    # Invented log: "all" stands for every account, p_ann only for ann; request 1 was delivered twice.
+    members = [(d, None, "department", None, login) for d, login in ((1, "ann"), (2, "ann"), (2, "bob"), (3, "cy"))]
+    access = [(7, "/v1", login, "all") for login in ("ann", "bob", "cy")] + [(7, "/v1", "ann", "p_ann")]
+    calls = [(1, "all", "/v1"), (1, "all", "/v1"), (2, "all", "/v1"), (3, "p_ann", "/v1"), (4, None, "/v1"), (5, "eve", None)]
+    log = [(i, None, name, audience, "GET", "/") for i, name, audience in calls]
+    usage = reviews.department_usage(fixture.snapshot(spark, collection_members=members, authentication_rules=access, api_requests=log))
+    assert rows(usage) == [(1, "/v1", 3, 2), (2, "/v1", 3, 2), (3, "/v1", 2, 1), (None, "/v1", 1, 0), (None, None, 1, 1)]
+    # No task groups callers by department: one caller would fill it with all departments.
+    assert not re.search(r"keys=\[account_collection_id[^\]]*username", plan_text(usage))
