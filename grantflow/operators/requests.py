@@ -175,17 +175,21 @@ def top_callers_per_audience(snap: Snapshot, k: int = 10, salt_buckets: int = 64
 
 
 def caller_first_last_seen(snap: Snapshot) -> DataFrame:
-    """Per caller: first and last request time (event time), requests and audiences."""
-    return (
-        snap.api_requests.where(F.col("username").isNotNull())
+    """Per caller: first and last request time (event time), requests and audiences.
+
+    Requests and audiences are counted apart: counting both distinct at once would hold each
+    request of a task several times.
+    """
+    attributed = snap.api_requests.where(F.col("username").isNotNull())
+    seen = (
+        attributed.groupBy("username", "audience").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
         .groupBy("username")
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count_distinct("request_id").alias("requests"),
-            F.count_distinct("audience").alias("audiences"),
-        )
+        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.count("audience").alias("audiences"))
+    )
+    requests = attributed.select("username", "request_id").distinct().groupBy("username").agg(
+        F.count("request_id").alias("requests")
     )
+    return seen.join(requests, "username").select("username", "first_ts", "last_ts", "requests", "audiences")
 
 
 def revoke_impact(snap: Snapshot) -> DataFrame:

@@ -9,7 +9,8 @@ import pytest
 from grantflow.operators import oracle_sql, requests
 from grantflow.plans import batch, runs
 from grantflow.sources.tables import load_snapshot
-from tests.compare import assert_same
+from tests import fixture
+from tests.compare import assert_same, plan_text
 
 CASES = [
     ("service_role_names", batch.service_role_names, oracle_sql.SERVICE_ROLE_NAMES_SQL),
@@ -70,3 +71,12 @@ def test_top_callers_with_one_salt_bucket_and_many(spark, data_root, folder):
     for buckets in (1, 3, 256):
         got = requests.top_callers_per_audience(snap, salt_buckets=buckets)
         assert_same(got, base, oracle_sql.TOP_CALLERS_PER_AUDIENCE_SQL)
+
+
+def test_callers_are_counted_without_repeating_their_requests(spark):
+    # Invented log: request 1 was delivered twice, bob's only request has no endpoint.
+    calls = [(1, "ann", "/a"), (1, "ann", "/a"), (2, "ann", "/b"), (3, "ann", "/b"), (4, "bob", None), (5, None, "/a")]
+    log = [(i, None, name, audience, "GET", "/") for i, name, audience in calls]
+    seen = requests.caller_first_last_seen(fixture.snapshot(spark, api_requests=log))
+    assert sorted(tuple(r) for r in seen.collect()) == [("ann", None, None, 3, 2), ("bob", None, None, 1, 0)]
+    assert "Expand" not in plan_text(seen)
