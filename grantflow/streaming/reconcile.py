@@ -55,21 +55,19 @@ def latest_change_per_rule(feed: DataFrame) -> DataFrame:
     )
 
 
-def _same_rule(left: DataFrame, right: DataFrame):
-    cond = None
-    for k in RULE_KEY:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def rules_after(base_rules: DataFrame, state: DataFrame) -> DataFrame:
     """The login rule table: stored rules not decided by the feed, plus rules whose
-    latest change is an 'add'."""
-    rules = base_rules.select(*RULE_KEY).distinct()
-    undecided = rules.join(state, _same_rule(rules, state), "left_anti")
-    added = state.where(F.col("op") == "add").select(*RULE_KEY)
-    return undecided.unionByName(added).distinct()
+    latest change is an 'add'.
+
+    Both sides meet in one grouping, so each rule is moved once.
+    """
+    stored = base_rules.select(*RULE_KEY, F.lit(False).alias("decided"), F.lit(False).alias("added"))
+    decided = state.select(*RULE_KEY, F.lit(True).alias("decided"), (F.col("op") == "add").alias("added"))
+    return (
+        stored.unionByName(decided).groupBy(*RULE_KEY)
+        .agg(F.bool_or("decided").alias("decided"), F.bool_or("added").alias("added"))
+        .where("added or not decided").select(*RULE_KEY)
+    )
 
 
 def fold_feed(base_rules: DataFrame, feed: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from grantflow.streaming import reconcile
 from grantflow.streaming import requests as stream_requests
 from grantflow.streaming.sources import read_table_stream
 from tests import fixture
+from tests.compare import plan_text
 
 
 def _split_copy(spark, src_base: str, name: str, parts: int) -> str:
@@ -184,6 +185,16 @@ def test_late_older_add_never_restores_a_removal(spark):
     assert reconcile.fold_feed(base_rules, feed).count() == 0
 
 
+def test_fold_moves_each_rule_once(spark):
+    # Invented rules: a is removed, b untouched, c added, and a rule of NULLs is stored twice.
+    stored = [(1, "/v1", "a", "a"), (1, "/v1", "b", "b"), (None, None, None, None), (None, None, None, None)]
+    changes = [(1, "/v1", "a", "a", None, 1, "remove", 0), (1, "/v1", "c", "c", None, 2, "add", 0)]
+    state = spark.createDataFrame(changes, reconcile.STATE_SCHEMA)
+    rules = reconcile.rules_after(fixture.frame(spark, "authentication_rules", stored), state)
+    assert plan_text(rules).count("Exchange") == 1
+    assert _rows(rules) == [(1, "/v1", "b", "b"), (1, "/v1", "c", "c"), (None, None, None, None)]
+
+
 def test_request_streams_equal_batch_counts(spark, data_root):
     base = os.path.join(data_root, "odd")
     snap = load_snapshot(spark, base)
