@@ -55,9 +55,9 @@ def _blocks(path: str, end_id: int):
         number, before, size, docs, ids = 0, 0, 0, [], []
         for batch in batches:
             known = batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None)
-            for doc_id, text in zip(known, batch["text"]):
+            for doc_id, found in zip(known, tokens.encode_all(batch["text"])):
                 docs.append(None if doc_id is None else int(doc_id))
-                ids.append(tokens.encode(text) + end)
+                ids.append(found + end)
                 size += len(ids[-1]) // 4
                 if size >= BLOCK_IDS:
                     yield block(number, before, docs, ids)

@@ -12,10 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from grantflow.llm import token_ids
 from grantflow.llm.packing import WINDOW, pack
 from grantflow.llm.tables import Workspace
 from grantflow.llm.token_files import read_token_files, write_token_files
-from grantflow.llm.token_ids import encoder
+from grantflow.llm.token_ids import PieceEncoder, encoder
 from grantflow.llm.word_aligned import pack_words, unpack_words
 
 # Made-up texts with runs of white space, marks, other scripts and special tokens.
@@ -49,6 +50,26 @@ def test_pieces_give_the_ids_of_the_whole_text(name, text):
     assert np.frombuffer(encoder(path(name)).encode(text), "<u4").tolist() == whole
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@given(st.lists(st.none() | st.text(alphabet=st.sampled_from("aAbéßİσ×»1 .,'s\n\t"), max_size=40) | st.sampled_from(TEXTS), max_size=6))
+@settings(max_examples=200, deadline=None)
+def test_texts_encoded_together_keep_their_own_ids(name, texts):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(token_ids, "SLICE_CHARS", 50)
+        patch.setattr(token_ids, "RECENT_WORDS", 3)
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder(path(name)).encode_all(texts)]
+    assert found == [tokenizer(name).encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_a_word_is_merged_once_whatever_marks_follow_it(name):
+    tokens, merged = PieceEncoder(path(name)), []
+    merge = tokens._merged
+    tokens._merged = lambda word: merged.append(word) or merge(word)
+    list(tokens.encode_all(["x zebra, zebra. (a) zebra; zebra", "x zebra! zebra?"]))
+    assert sum("zebra" in word for word in merged) == 1
+
+
 def expected(name: str, end: int) -> list[list[int]]:
     return [tokenizer(name).encode(t or "", add_special_tokens=False).ids + [end] for t in TEXTS]
 
