@@ -48,8 +48,8 @@ def _encode(path: str, end_id: int):
         for batch in batches:
             for at in range(0, len(batch), ENCODED_ROWS):
                 rows, ids, sketch = batch.iloc[at:at + ENCODED_ROWS], [], []
-                for text in rows["text"]:
-                    found = np.frombuffer(tokens.encode(text) + end, "<u4")
+                for whole in tokens.encode_all(rows["text"]):
+                    found = np.frombuffer(whole + end, "<u4")
                     sketch.append(mixed(np.unique(found[found >= RARE_FROM]).astype(np.uint64)).min(initial=2**64 - 1))
                     ids.append(found.astype(kind).tobytes())
                 yield pd.DataFrame({
