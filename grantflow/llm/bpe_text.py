@@ -1,8 +1,8 @@
 """Texts to token ids and back, for byte-level byte-pair tokenizer files.
 
 ``token_ids`` and ``decoded_text`` are column functions, so they fit any plan and keep all
-other columns. Texts are cut where a space or line break starts a new word, whatever
-surrounds it; the distinct cuts of many texts are split into words by the tokenizer's own
+other columns. Texts are cut where white space or a mark ends a word, whatever surrounds
+it; the distinct cuts of many texts are split into words by the tokenizer's own
 rule, and the words that are new get their ids from a trie of shared prefixes
 (``word_trie``). Ids are those of the ``tokenizers`` library without added special tokens,
 truncation or padding; special tokens written in a text keep their own id.
@@ -33,9 +33,13 @@ SLICE_CHARS = 2_000_000  # texts whose new words share a trie
 RECENT_CUTS = 100_000  # cuts after which a worker forgets the ids of those it hasn't met again
 LONGEST_KNOWN = 48
 
-# No token holds characters from both sides of these places: before a word's space, around a
-# single line break, and between a Latin word or number and the mark after it.
-_CUT = re.compile(r"(?= \S)|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)|(?<=[0-9A-Za-zÀ-ÖØ-öø-ɏ])(?=[.,!?;:])")
+# Tokenizers don't count \x1c to \x1f as white space, unlike Python's \s.
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# No token holds characters of two cuts: they end before white space, between a Latin word or
+# number and the mark after it, and after a single line break.
+_CUT = re.compile(
+    rf" ?[0-9A-Za-zÀ-ÖØ-öø-ɏ]++(?=[{_WHITE}.,!?;:])|\n(?=[^{_WHITE}])|[{_WHITE}]*+[^{_WHITE}]++|[{_WHITE}]++"
+)
 
 
 class ByteLevelCoder:
@@ -49,6 +53,7 @@ class ByteLevelCoder:
             raise ValueError(f"{path} isn't a plain byte-level byte-pair tokenizer")
         tokenizer = Tokenizer.from_file(path)
         self._words_of = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._space = chr(_byte_letters()[ord(" ")])
         self._special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
         self._specials = re.compile("|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) or "(?!)")
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
@@ -56,13 +61,22 @@ class ByteLevelCoder:
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
+    def _words(self, cut: str) -> list[str]:
+        """The words of a cut, with one character for each byte."""
+        if cut.isascii():  # ASCII letters are shown as themselves
+            if cut.isalpha():
+                return [cut]
+            if cut[0] == " " and cut[1:].isalpha():
+                return [self._space + cut[1:]]
+        return [word for word, _ in self._words_of(cut)]
+
     def _learn(self, cuts: set[str]) -> dict[str, bytes]:
         """Ids of the given cuts, from those known and a trie of the rest's words."""
         recent, older, special = self._recent, self._older, self._special
         found = {cut: recent[cut] for cut in cuts & recent.keys()}
         again = {cut: older[cut] for cut in (cuts - found.keys()) & older.keys()}
         unknown = cuts - found.keys() - again.keys()
-        words = {cut: [cut] if cut in special else [w for w, _ in self._words_of(cut)] for cut in unknown}
+        words = {cut: [cut] if cut in special else self._words(cut) for cut in unknown}
         ids = encode_words(self._rules, set(chain.from_iterable(words.values())) - special.keys())
         ids |= {text: np.int32(token).tobytes() for text, token in special.items()}
         new = {cut: b"".join([ids[w] for w in parts]) for cut, parts in words.items()}
@@ -74,9 +88,9 @@ class ByteLevelCoder:
     def _cuts(self, text: str) -> list[str]:
         cuts, at = [], 0
         for special in self._specials.finditer(text):
-            cuts += [*_CUT.split(text[at:special.start()]), special.group()]
+            cuts += [*_CUT.findall(text[at:special.start()]), special.group()]
             at = special.end()
-        return cuts + _CUT.split(text[at:])
+        return cuts + _CUT.findall(text[at:])
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text, in order."""

@@ -52,6 +52,16 @@ def test_texts_get_the_ids_of_the_library(texts):
     assert [ids.tolist() for ids in coder(path()).encode(texts)] == [expected(t) for t in texts]
 
 
+def test_plain_words_need_no_splitting_rule():
+    fresh, split = bpe_text.ByteLevelCoder(path()), []
+    rule = fresh._words_of
+    fresh._words_of = lambda cut: split.append(cut) or rule(cut)
+    text = "Plain words, one after\nanother: don't."
+    assert [ids.tolist() for ids in fresh.encode([text])] == [expected(text)]
+    assert not [cut for cut in split if cut.strip().isalpha()]
+    assert " don't." in split
+
+
 def test_small_stores_and_slices_change_nothing(monkeypatch):
     monkeypatch.setattr(bpe_text, "RECENT_CUTS", 3)
     monkeypatch.setattr(bpe_text, "SLICE_CHARS", 10)
