@@ -17,11 +17,12 @@ import functools
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,8 +30,8 @@ from tokenizers import Tokenizer
 from grantflow.llm.token_ids import _byte_letters
 from grantflow.llm.word_trie import MergeRules, encode_words
 
-SLICE_CHARS = 2_000_000  # texts whose new words share a trie
-RECENT_CUTS = 100_000  # cuts after which a worker forgets the ids of those it hasn't met again
+SLICE_CHARS = 1_000_000  # texts whose new words share a trie
+RECENT_CUTS = 150_000  # cuts after which a worker forgets the ids of those it hasn't met again
 LONGEST_KNOWN = 48
 
 # Tokenizers don't count \x1c to \x1f as white space, unlike Python's \s.
@@ -53,7 +54,8 @@ class ByteLevelCoder:
             raise ValueError(f"{path} isn't a plain byte-level byte-pair tokenizer")
         tokenizer = Tokenizer.from_file(path)
         self._words_of = tokenizer.pre_tokenizer.pre_tokenize_str
-        self._space = chr(_byte_letters()[ord(" ")])
+        self._letters = _byte_letters()
+        self._space = chr(self._letters[ord(" ")])
         self._special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
         self._specials = re.compile("|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) or "(?!)")
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
@@ -63,27 +65,24 @@ class ByteLevelCoder:
 
     def _words(self, cut: str) -> list[str]:
         """The words of a cut, with one character for each byte."""
-        if cut.isascii():  # ASCII letters are shown as themselves
-            if cut.isalpha():
-                return [cut]
-            if cut[0] == " " and cut[1:].isalpha():
-                return [self._space + cut[1:]]
+        if (cut[1:] if cut[0] == " " else cut).isalpha():
+            if cut.isascii():  # ASCII letters are shown as themselves
+                return [cut.replace(" ", self._space)]
+            if max(cut) < "\u0250":
+                return [cut.encode().decode("latin-1").translate(self._letters)]
         return [word for word, _ in self._words_of(cut)]
 
     def _learn(self, cuts: set[str]) -> dict[str, bytes]:
-        """Ids of the given cuts, from those known and a trie of the rest's words."""
+        """Ids of at least the given cuts, from those known and a trie of the rest's words."""
         recent, older, special = self._recent, self._older, self._special
-        found = {cut: recent[cut] for cut in cuts & recent.keys()}
-        again = {cut: older[cut] for cut in (cuts - found.keys()) & older.keys()}
-        unknown = cuts - found.keys() - again.keys()
-        words = {cut: [cut] if cut in special else self._words(cut) for cut in unknown}
+        missing = cuts - recent.keys()
+        again = missing & older.keys()
+        recent.update(zip(again, map(older.__getitem__, again)))
+        words = {cut: [cut] if cut in special else self._words(cut) for cut in missing - again}
         ids = encode_words(self._rules, set(chain.from_iterable(words.values())) - special.keys())
         ids |= {text: np.int32(token).tobytes() for text, token in special.items()}
-        new = {cut: b"".join([ids[w] for w in parts]) for cut, parts in words.items()}
-        if len(recent) > RECENT_CUTS:
-            self._older, self._recent = recent, {}
-        self._recent |= again | {cut: value for cut, value in new.items() if len(cut) <= LONGEST_KNOWN}
-        return found | again | new
+        recent.update((cut, b"".join([ids[w] for w in parts])) for cut, parts in words.items())
+        return recent
 
     def _cuts(self, text: str) -> list[str]:
         cuts, at = [], 0
@@ -101,9 +100,16 @@ class ByteLevelCoder:
                 some.append(self._cuts(texts[at] or ""))
                 chars += len(texts[at] or "")
                 at += 1
-            ids = self._learn(set(chain.from_iterable(some)))
-            for cuts in some:
-                yield np.frombuffer(b"".join([ids[cut] for cut in cuts]), np.int32)
+            distinct = set(chain.from_iterable(some))
+            ids = self._learn(distinct)
+            found = [b"".join([ids[cut] for cut in cuts]) for cuts in some]
+            for cut in distinct:
+                if len(cut) > LONGEST_KNOWN:
+                    del ids[cut]
+            if len(ids) > RECENT_CUTS:
+                self._older, self._recent = ids, {}
+            for value in found:
+                yield np.frombuffer(value, np.int32)
 
 
 @functools.lru_cache(maxsize=2)
@@ -128,14 +134,38 @@ def decode_ids(ids: np.ndarray, path: str) -> str:
     return b"".join(map(token_bytes(path).__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
+def _slices(column: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
+    """Runs of rows of about ``SLICE_CHARS`` bytes or ids each."""
+    ends = np.cumsum(sizes.fill_null(0).to_numpy()) // SLICE_CHARS
+    bounds = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(column)]
+    for start, end in zip(bounds, bounds[1:]):
+        yield column[start:end]
+
+
+def encode_batches(batches: Iterable[pa.Array], path: str) -> Iterator[pa.Array]:
+    """The ids of batches of texts, handed on in slices: a worker never holds those of a
+    whole batch."""
+    for batch in batches:
+        for texts in _slices(batch, pc.binary_length(batch)):
+            ids = list(coder(path).encode(texts.to_pylist()))
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else [], pa.int32()))
+
+
+def decode_batches(batches: Iterable[pa.Array], path: str) -> Iterator[pa.Array]:
+    """The texts of batches of ids, in slices as well."""
+    for batch in batches:
+        for rows in _slices(batch, pc.list_value_length(batch)):
+            flat, ends = rows.values.to_numpy(), rows.offsets.to_numpy()
+            yield pa.array([decode_ids(flat[a:b], path) for a, b in zip(ends, ends[1:])], pa.string())
+
+
 def token_ids(text: Column, path: str) -> Column:
     """The ids of a text column as ``array<int>``."""
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        ids = list(coder(path).encode(texts.to_pylist()))
-        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else [], pa.int32()))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return encode_batches(batches, path)
 
     # Spark copies a deterministic function into every expression that uses its result.
     return encode.asNondeterministic()(text)
@@ -145,9 +175,8 @@ def decoded_text(ids: Column, path: str) -> Column:
     """The text of an ``array<int>`` column of ids."""
 
     @F.arrow_udf("string")
-    def decode(rows: pa.Array) -> pa.Array:
-        flat, ends = rows.values.to_numpy(), rows.offsets.to_numpy()
-        return pa.array([decode_ids(flat[a:b], path) for a, b in zip(ends, ends[1:])], pa.string())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return decode_batches(batches, path)
 
     return decode(ids)
 

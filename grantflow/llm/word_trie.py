@@ -39,7 +39,7 @@ class MergeRules:
             if left in unreachable or right in unreachable or not self._kept_apart(left, right, self.turn[token]):
                 unreachable.add(token)
         self.ids = {text: token for text, token in self.ids.items() if token not in unreachable}
-        self.known: dict[tuple[int, int], bool] = {}  # answers of neighbours()
+        self.neighbours = _Neighbours(self)
 
     def _kept_apart(self, left: int, right: int, until: float) -> bool:
         """Whether no merge crosses the edge between two tokens before the turn ``until``.
@@ -61,9 +61,16 @@ class MergeRules:
             else:
                 left, left_ends = self.halves[left][1], left_turn
 
-    def neighbours(self, left: int, right: int) -> bool:
-        """Whether an encoding can hold one token right after the other."""
-        answer = self.known[left, right] = self._kept_apart(left, right, _NEVER)
+
+class _Neighbours(dict[tuple[int, int], bool]):
+    """Whether an encoding can hold one token right after the other, worked out when first
+    asked. Every token can be the first one, which comes after -1."""
+
+    def __init__(self, rules: MergeRules):
+        self._rules = rules
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        answer = self[pair] = pair[0] < 0 or self._rules._kept_apart(*pair, _NEVER)
         return answer
 
 
@@ -71,40 +78,38 @@ def encode_words(rules: MergeRules, words: Iterable[str]) -> dict[str, bytes]:
     """Ids of distinct words, written with one character for each byte, as 32-bit integers.
 
     Words enter the trie in sorted order, so nodes are made depth first and a word shares
-    with earlier ones just the nodes on the path of the word before it.
+    with earlier ones just the nodes on the path of the word before it. Only that path is
+    kept.
     """
-    if len(rules.known) > MOST_PAIRS:
-        rules.known.clear()
-    ids, longest, known, neighbours = rules.ids, rules.longest, rules.known, rules.neighbours
-    last, begin = [-1], [-1]  # of each node: its last token, and the node where that starts
-    path, before, found = [0], "", {}
+    if len(rules.neighbours) > MOST_PAIRS:
+        rules.neighbours.clear()
+    ids, longest, neighbours = rules.ids, rules.longest, rules.neighbours
+    last, begin = [-1], [0]  # of each prefix on the path: its last token, and where that starts
+    before, found = "", {}
     for word in sorted(words):
         shared = 0
         for mine, other in zip(word, before):
             if mine != other:
                 break
             shared += 1
-        del path[shared + 1:]
+        del last[shared + 1:], begin[shared + 1:]
+        start = begin[-1]
         for end in range(shared + 1, len(word) + 1):
-            start = 0
-            token = ids.get(word[:end]) if end <= longest else None
-            if token is None:
-                # The last token is mostly short.
-                for start in range(end - 1, max(0, end - longest - 1), -1):
+            # Mostly the token before grows by a letter; otherwise the last token is short.
+            token = ids.get(word[start:end])
+            if token is None or not neighbours[last[start], token]:
+                for start in range(end - 1, max(-1, end - longest - 1), -1):
                     token = ids.get(word[start:end])
-                    if token is not None:
-                        pair = (last[path[start]], token)
-                        if known[pair] if pair in known else neighbours(*pair):
-                            break
+                    if token is not None and neighbours[last[start], token]:
+                        break
                 else:
                     raise ValueError(f"no token for {word[end - 1]!r}")
-            path.append(len(last))
             last.append(token)
-            begin.append(path[start])
+            begin.append(start)
         before = word
-        node, tokens = path[-1], []
-        while node:
-            tokens.append(last[node])
-            node = begin[node]
+        at, tokens = len(word), []
+        while at:
+            tokens.append(last[at])
+            at = begin[at]
         found[word] = array("i", tokens[::-1]).tobytes()
     return found

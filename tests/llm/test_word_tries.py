@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import functools
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from grantflow.llm import bpe_text
-from grantflow.llm.bpe_text import coder, decoded_text, token_ids
+from grantflow.llm.bpe_text import coder, decode_batches, decoded_text, encode_batches, token_ids
 from grantflow.llm.word_trie import encode_words
 
 # Made-up texts with runs of white space, marks, other scripts and special tokens.
@@ -68,6 +70,19 @@ def test_small_stores_and_slices_change_nothing(monkeypatch):
     assert [ids.tolist() for ids in coder(path()).encode(TEXTS)] == [expected(t) for t in TEXTS]
 
 
+def test_large_batches_need_the_memory_of_a_few_texts(monkeypatch):
+    monkeypatch.setattr(bpe_text, "SLICE_CHARS", 50_000)
+    texts = pa.array(["word " * 10_000, None] * 100)
+    ids = pa.concat_arrays(list(encode_batches([texts], path())))
+    assert pa.concat_arrays(list(decode_batches([ids], path()))).to_pylist() == [t or "" for t in texts.to_pylist()]
+    for step, batch in (encode_batches, texts), (decode_batches, ids):
+        tracemalloc.start()
+        assert sum(map(len, step([batch], path()))) == len(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < texts.nbytes / 2
+
+
 def test_columns_round_trip_and_keep_other_columns(spark):
     docs = spark.createDataFrame(
         [(i if i else None, t, i) for i, t in enumerate(TEXTS)], "doc_id long, text string, ids int"
